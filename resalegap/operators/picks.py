@@ -46,7 +46,7 @@ WATCH_COLUMNS = [
 def catalog_variants(products: DataFrame, variants: DataFrame) -> DataFrame:
     """Variants with their product's fields and the style join key."""
     prods = products.select(
-        "file_name", "spu_id", "style_id", "brand", "item_name",
+        "file_name", "spu_id", "style_id", "brand", "item_name", "primary_category",
         fold_key("style_id").alias("style_key"),
     )
     return variants.join(prods, ["file_name", "spu_id"])

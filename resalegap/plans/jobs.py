@@ -305,3 +305,85 @@ def brand_pick_summary(spark: SparkSession, root: str, settings: RunSettings | N
     as_of = s.at(ctx.business_date, s.pick_time) + s.summary_delay
     return brand_summary(run, as_of, s.summary_lookback)
 
+
+
+# --- retailer lookups --------------------------------------------------------------------
+
+def _worklist(ctx: RunContext, cn_lowest_min: int | None = None) -> DataFrame:
+    from resalegap.operators.matching import lookup_worklist as worklist
+
+    s = ctx.settings
+    return worklist(
+        ctx.products, ctx.variants, ctx.tables.offer_log, ctx.business_date, s.category,
+        s.min_sales, s.cn_lowest_min if cn_lowest_min is None else cn_lowest_min,
+    )
+
+
+def lookup_worklist(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
+    """Shoe styles to look up at the retailer today."""
+    return _worklist(_ctx(spark, root, settings))
+
+
+def priced_lookup_worklist(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
+    """Today's lookup styles with the floor on the resale lowest price switched on."""
+    ctx = _ctx(spark, root, settings)
+    return _worklist(ctx, ctx.settings.priced_cn_lowest_min)
+
+
+def search_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Product cards of every saved search page, in page order."""
+    from resalegap.operators.matching import search_cards as cards
+
+    return cards(_ctx(spark, root).tables.search_pages)
+
+
+def _matches(ctx: RunContext) -> DataFrame:
+    from resalegap.operators.matching import listing_matches as matches
+    from resalegap.operators.matching import search_cards as cards
+
+    pages = ctx.tables.search_pages
+    return matches(_worklist(ctx), pages, cards(pages), ctx.settings.max_cards)
+
+
+def listing_matches(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
+    """Each worklist style's matched listing, or why there is none."""
+    return _matches(_ctx(spark, root, settings))
+
+
+def selected_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The options and inventory responses the size lookup uses, per listing."""
+    from resalegap.operators.matching import selected_responses as selected
+
+    return selected(_ctx(spark, root).tables.product_responses)
+
+
+def size_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's ordered sizes with per-size stock."""
+    from resalegap.operators.matching import size_availability as availability
+
+    return availability(_ctx(spark, root).tables.product_responses)
+
+
+def _outcomes(ctx: RunContext, matches: DataFrame) -> DataFrame:
+    from resalegap.operators.matching import lookup_outcomes, size_availability as availability
+
+    return lookup_outcomes(matches, availability(ctx.tables.product_responses))
+
+
+def offer_lookup_run(spark: SparkSession, root: str, settings: RunSettings | None = None,
+                     log_root: str | None = None) -> DataFrame:
+    """Turn today's saved pages and responses into offer and miss rows and log them."""
+    from resalegap.plans.lookup_log import append_lookups
+
+    ctx = _ctx(spark, root, settings)
+    rows = _outcomes(ctx, _matches(ctx))
+    return append_lookups(rows, log_root or new_run_dir(spark, "offer-log"))
+
+
+def match_stats(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
+    """Today's lookup outcomes: attempted, found, found with stock."""
+    from resalegap.operators.matching import match_stats as stats
+
+    ctx = _ctx(spark, root, settings)
+    matches = _matches(ctx)
+    return stats(matches, _outcomes(ctx, matches))
