@@ -52,8 +52,9 @@ def catalog_variants(products: DataFrame, variants: DataFrame) -> DataFrame:
     return variants.join(prods, ["file_name", "spu_id"])
 
 
-def offer_side(offers: DataFrame) -> DataFrame:
+def offer_side(offers: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return offers.select(
+        *by,
         fold_key("style_id").alias("style_key"),
         F.col("style_id").alias("offer_style_id"),
         "found",
@@ -126,17 +127,19 @@ def pick_conditions(ratio: Decimal = PICK_RATIO) -> tuple[Column, Column, Column
 
 
 def pick_opportunities(products: DataFrame, variants: DataFrame, offers: DataFrame,
-                       ratio: Decimal = PICK_RATIO, reason: str = PICK_REASON) -> DataFrame:
+                       ratio: Decimal = PICK_RATIO, reason: str = PICK_REASON,
+                       by: tuple[str, ...] = ()) -> DataFrame:
     """In-stock offers priced strictly below ``ratio`` times the resale lowest price.
 
     ``offers`` may be the whole lookup log (repeats give repeated picks) or a
-    current-offers table with one row per style.
+    current-offers table with one row per style.  ``by`` names extra join
+    columns carried by both sides, such as the day of a rebuilt history.
     """
     offer_ok, variant_ok, cross = pick_conditions(ratio)
     cat = catalog_variants(products, variants).filter(F.col("style_key").isNotNull() & variant_ok)
-    off = offer_side(offers).filter(offer_ok)
-    joined = cat.join(off, "style_key").filter(cross)
-    return with_margins(joined, ratio, reason).select(*PICK_COLUMNS)
+    off = offer_side(offers, by).filter(offer_ok)
+    joined = cat.join(off, ["style_key", *by]).filter(cross)
+    return with_margins(joined, ratio, reason).select(*PICK_COLUMNS, *by)
 
 
 def watchlist(products: DataFrame, variants: DataFrame, offers: DataFrame) -> DataFrame:

@@ -147,7 +147,7 @@ class CatalogStore:
         try:
             return reader.parquet(path)
         except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            if any(m in str(e) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
                 return None
             raise
 

@@ -9,6 +9,8 @@ what they wrote.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -387,3 +389,186 @@ def match_stats(spark: SparkSession, root: str, settings: RunSettings | None = N
     ctx = _ctx(spark, root, settings)
     matches = _matches(ctx)
     return stats(matches, _outcomes(ctx, matches))
+
+
+# --- price monitor -----------------------------------------------------------------------
+
+def change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the monitor over all observations: first sightings and every change."""
+    from resalegap.operators.changes import change_history as history
+
+    return history(_ctx(spark, root).tables.price_observations)
+
+
+def change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per 30-minute cycle: rows checked, rows changed and changes per field."""
+    from resalegap.operators.changes import change_summary as summary
+    from resalegap.operators.changes import monitored_rows, walk
+
+    return summary(walk(monitored_rows(_ctx(spark, root).tables.price_observations)))
+
+
+def latest_states(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
+    """Latest stored state per watched product size at the daily state check."""
+    from resalegap.operators.changes import change_history as history
+    from resalegap.operators.changes import latest_states as latest
+
+    ctx = _ctx(spark, root, settings)
+    s = ctx.settings
+    return latest(history(ctx.tables.price_observations), s.at(ctx.business_date, s.state_check_time))
+
+
+def _watch(ctx: RunContext) -> DataFrame:
+    return picks.watchlist(ctx.products, ctx.variants, ctx.current_offers)
+
+
+def seed_states(spark: SparkSession, root: str, states_root: str | None = None) -> DataFrame:
+    """Append baseline states for watched sizes that have none; return them."""
+    from resalegap.operators.changes import change_history as history
+    from resalegap.operators.changes import seed_states as seed
+    from resalegap.plans.state_table import append_states
+
+    ctx = _ctx(spark, root)
+    rows = seed(_watch(ctx), history(ctx.tables.price_observations))
+    return append_states(rows, states_root or new_run_dir(spark, "states"))
+
+
+def detect_changes(spark: SparkSession, root: str, settings: RunSettings | None = None,
+                   states_root: str | None = None) -> DataFrame:
+    """Compare the watchlist with the latest states at the end of the business day."""
+    from resalegap.operators.changes import change_history as history
+    from resalegap.operators.changes import detect_changes as detect
+    from resalegap.operators.changes import latest_states as latest
+    from resalegap.plans.state_table import append_changed_states
+
+    ctx = _ctx(spark, root, settings)
+    states = latest(history(ctx.tables.price_observations), ctx.settings.end_of_day(ctx.business_date))
+    watch = _watch(ctx)
+    found = detect(watch, states)
+    return append_changed_states(found, watch, states_root or new_run_dir(spark, "states"))
+
+
+# --- brands and catalogue pages ----------------------------------------------------------
+
+def brand_selection(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
+    """Each configured brand name resolved to one seller-site brand."""
+    from resalegap.operators.brands import brand_selection as select
+
+    ctx = _ctx(spark, root, settings)
+    return select(spark, ctx.tables.brand_directory, ctx.settings.brands)
+
+
+def selected_brand_rows(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
+    """The newest workbook's clean rows of the configured brands."""
+    from resalegap.operators.brands import brand_selection as select
+    from resalegap.operators.brands import rows_of_brands
+
+    ctx = _ctx(spark, root, settings)
+    chosen = select(spark, ctx.tables.brand_directory, ctx.settings.brands)
+    return rows_of_brands(ctx.latest_clean, chosen).select(
+        "file_name", "row_no", "spu_id", "sku_id", "brand", "style_id", "size_spec", "cn_lowest",
+        "total_sales",
+    )
+
+
+def catalog_page_ingest(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Flatten saved catalogue API pages into one row per product and store them."""
+    from resalegap.sources.catalog_pages import ITEM_COLUMNS, flatten_catalog_pages
+
+    items = flatten_catalog_pages(_ctx(spark, root).tables.catalog_pages)
+    path = table_root or new_run_dir(spark, "catalog-items")
+    items.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*ITEM_COLUMNS)
+
+
+# --- pick history and report -------------------------------------------------------------
+
+def _backfill(ctx: RunContext) -> DataFrame:
+    from resalegap.plans.backfill import backfill_picks
+
+    return backfill_picks(ctx.clean, ctx.tables.export_files, ctx.tables.offer_log, ctx.settings)
+
+
+def pick_backfill(spark: SparkSession, root: str, settings: RunSettings | None = None,
+                  picks_root: str | None = None) -> DataFrame:
+    """Rebuild and record the pick history of every successful load date."""
+    from resalegap.plans.backfill import record_backfill
+
+    ctx = _ctx(spark, root, settings)
+    return record_backfill(ctx.clean, ctx.tables.export_files, ctx.tables.offer_log, ctx.settings,
+                           picks_root or new_run_dir(spark, "pick-history"))
+
+
+def brand_daily_picks(spark: SparkSession, root: str) -> DataFrame:
+    """Pick count, mean resale margin and mean retail price per brand and day."""
+    from resalegap.operators.reports import brand_daily_picks as daily
+
+    return daily(_backfill(_ctx(spark, root)))
+
+
+def pick_history_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded pick rows per pick date, newest first."""
+    from resalegap.operators.reports import pick_history
+
+    return pick_history(_backfill(_ctx(spark, root)))
+
+
+def _report_rows(ctx: RunContext) -> DataFrame:
+    from resalegap.operators.reports import report_rows as rows
+
+    return rows(_backfill(ctx), ctx.tables.offer_log)
+
+
+def report_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded picks with the retailer's listing name, same-day repeats collapsed."""
+    return _report_rows(_ctx(spark, root))
+
+
+def _feed(ctx: RunContext) -> DataFrame:
+    from resalegap.operators.reports import report_feed as feed
+
+    return feed(_report_rows(ctx), ctx.settings.catalog_link, ctx.settings.offer_link)
+
+
+def report_feed(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
+    """Report rows shaped for display, with links."""
+    return _feed(_ctx(spark, root, settings))
+
+
+def report_filter(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
+    """The report as the viewer shows it with the configured filters.
+
+    The number of rows shown is recorded as an observed metric of the
+    returned DataFrame (``shown``), available once it has been collected.
+    """
+    from pyspark.sql import Observation
+
+    from resalegap.operators.reports import report_filter as view
+
+    ctx = _ctx(spark, root, settings)
+    v = ctx.settings.report_view
+    day = None
+    if v.days_back is not None:
+        day = (ctx.business_date - timedelta(days=v.days_back)).isoformat()
+    shown = Observation("report_rows_shown")
+    return view(_feed(ctx), day, v.brand, v.search).observe(shown, F.count(F.lit(1)).alias("shown"))
+
+
+def report_brands(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct brands in the report, for the brand filter."""
+    from resalegap.operators.reports import report_brands as brands
+
+    return brands(_feed(_ctx(spark, root)))
+
+
+def report_publish(spark: SparkSession, root: str, settings: RunSettings | None = None,
+                   out_root: str | None = None) -> DataFrame:
+    """Publish the report rows, pick counts per date and brand list as JSON datasets."""
+    from resalegap.plans.report_sink import publish_report
+
+    ctx = _ctx(spark, root, settings)
+    picks_root = new_run_dir(spark, "pick-history")
+    from resalegap.plans.backfill import record_backfill
+
+    recorded = record_backfill(ctx.clean, ctx.tables.export_files, ctx.tables.offer_log, ctx.settings, picks_root)
+    return publish_report(recorded, ctx.tables.offer_log, ctx.settings, out_root or new_run_dir(spark, "report"))
