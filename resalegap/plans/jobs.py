@@ -572,3 +572,65 @@ def report_publish(spark: SparkSession, root: str, settings: RunSettings | None
 
     recorded = record_backfill(ctx.clean, ctx.tables.export_files, ctx.tables.offer_log, ctx.settings, picks_root)
     return publish_report(recorded, ctx.tables.offer_log, ctx.settings, out_root or new_run_dir(spark, "report"))
+
+
+# --- streams -----------------------------------------------------------------------------
+
+def export_rows_stream(spark: SparkSession, root: str, run_root: str | None = None) -> DataFrame:
+    """Ingest landed workbook rows as a stream and return the clean table it built."""
+    from resalegap.sources.tables import read_table_stream
+    from resalegap.streaming.exports import STREAM_COLUMNS, ingest_exports
+
+    _ctx(spark, root)
+    run = run_root or new_run_dir(spark, "export-stream")
+    ingest_exports(read_table_stream(spark, root, "export_rows"), f"{run}/rows", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/rows").select(*STREAM_COLUMNS)
+
+
+def offer_log_stream_latest(spark: SparkSession, root: str, run_root: str | None = None) -> DataFrame:
+    """Maintain the current-offers table from the lookup log stream and return it."""
+    from resalegap.plans.offer_table import OfferTable
+    from resalegap.sources.tables import read_table_stream
+    from resalegap.streaming.offers import maintain_current_offers
+
+    _ctx(spark, root)
+    run = run_root or new_run_dir(spark, "offer-stream")
+    maintain_current_offers(read_table_stream(spark, root, "offer_log"), f"{run}/table",
+                            f"{run}/checkpoint").awaitTermination()
+    return OfferTable(spark, f"{run}/table").current()
+
+
+def streaming_picks(spark: SparkSession, root: str, run_root: str | None = None) -> DataFrame:
+    """Produce picks from the lookup log stream against the current catalogue."""
+    from resalegap.operators.picks import PICK_COLUMNS
+    from resalegap.sources.tables import read_table_stream
+    from resalegap.streaming.picks import stream_picks
+
+    ctx = _ctx(spark, root)
+    run = run_root or new_run_dir(spark, "pick-stream")
+    stream_picks(ctx.products, ctx.variants, read_table_stream(spark, root, "offer_log"), f"{run}/picks",
+                 f"{run}/checkpoint", ctx.settings.ratio).awaitTermination()
+    return spark.read.parquet(f"{run}/picks").select(*PICK_COLUMNS)
+
+
+def price_monitor_stream(spark: SparkSession, root: str, run_root: str | None = None) -> DataFrame:
+    """Run the monitor over the observation stream and return the state rows it appended."""
+    from resalegap.operators.changes import STATE_COLUMNS
+    from resalegap.sources.tables import read_table_stream
+    from resalegap.streaming.monitor import run_monitor
+
+    _ctx(spark, root)
+    run = run_root or new_run_dir(spark, "monitor")
+    run_monitor(read_table_stream(spark, root, "price_observations"), f"{run}/out",
+                f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/out/states").select(*STATE_COLUMNS)
+
+
+# --- the daily run -----------------------------------------------------------------------
+
+def daily_run(spark: SparkSession, root: str, settings: RunSettings | None = None,
+              run_root: str | None = None) -> DataFrame:
+    """The daily dataflow end to end; returns the picks it recorded."""
+    from resalegap.plans.daily import daily_run as run
+
+    return run(_ctx(spark, root, settings), run_root or new_run_dir(spark, "daily"))

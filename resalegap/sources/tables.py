@@ -32,3 +32,24 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def read_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files landing in ``folder`` with table ``name``'s schema.
+
+    ``glob`` limits the files picked up (for example ``export_rows.parquet``
+    in a folder holding several tables).  The source's checkpoint remembers
+    every file it has read, so a restarted query never reads a file twice.
+    """
+    reader = spark.readStream.schema(TABLES[name])
+    if glob is not None:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder.rstrip("/"))
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Stream a landed table file ``<root>/<name>.parquet``."""
+    return read_stream(spark, root, name, glob=f"{name}.parquet")
