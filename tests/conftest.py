@@ -67,3 +67,24 @@ def normal(v):
 
 def multiset(rows) -> list:
     return sorted((normal(r) for r in rows), key=repr)
+
+
+EXPORT_DEFAULTS = {
+    "file_name": "Export item search results20261130.xlsx", "row_no": 1, "spu_id": 1, "style_id": "AB1234-001",
+    "item_name": "Court Low", "brand": "Acme", "primary_category": "Shoes", "secondary_category": None,
+    "spu_image": None, "sku_id": 11, "size_spec": "EU 42 KR 265", "sku_image": None, "listing_status": "1",
+    "avg_30_day": "KRW85,000", "cn_lowest": "KRW100,000", "est_payout": "KRW90,000", "total_sales": "1,500+",
+    "barcode": None,
+}
+
+
+def export_rows(spark, rows: list[dict]):
+    """Workbook rows from partial dicts; unspecified cells take plain defaults."""
+    from resalegap.schemas import EXPORT_ROWS
+
+    full = []
+    for i, r in enumerate(rows):
+        d = dict(EXPORT_DEFAULTS, row_no=i + 1, sku_id=100 + i)
+        d.update(r)
+        full.append(tuple(d[f.name] for f in EXPORT_ROWS.fields))
+    return spark.createDataFrame(full, EXPORT_ROWS)
