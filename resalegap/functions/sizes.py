@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from resalegap.functions.text import first_capture, fold_key
+from resalegap.functions.text import WHITE_SPACE, first_capture, fold_key
 
+# White space as a regular-expression class: the characters of str.isspace.
+_SPACE = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITE_SPACE) + "]"
 # Korean shoe size: 'KR', white space, then the digits ('KR 265.5' gives '265').
-KR_SIZE = r"(?iU)KR\s+([0-9]+)"
+KR_SIZE = r"(?i)KR" + _SPACE + r"+([0-9]+)"
 # Apparel size: case-sensitive 'SIZE', white space, then a run of A-Z and 0-9
 # ('SIZE Free' gives 'F').
-APPAREL_SIZE = r"(?U)SIZE\s+([A-Z0-9]+)"
+APPAREL_SIZE = r"SIZE" + _SPACE + r"+([A-Z0-9]+)"
 
 # Categories whose variants carry apparel sizes, compared ignoring case.
 APPAREL_CATEGORIES = ("Apparel", "Women's Apparel", "Kids' Apparel")

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space in the Unicode sense, as Python's str.strip.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-# Trailing spaces only, as SQL text comparison with PAD SPACE ignores them.
-_TRAILING_SPACE = r" +$"
+# Every character Python's str.strip removes (Unicode white space), so text
+# typed into a spreadsheet is stripped the same way; btrim with a character
+# set is a plain scan, much cheaper than a Unicode regular expression.
+WHITE_SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 # An optional minus sign and ASCII digits: the only text read as an integer.
 _INTEGER = r"^-?[0-9]+$"
 # A bucketed sales figure such as '1,500+'.
@@ -25,12 +25,12 @@ def col(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove white space at both ends, tabs and non-breaking spaces included."""
-    return F.regexp_replace(col(c), _EDGE_SPACE, "")
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def fold_key(c: str | Column) -> Column:
     """Comparison key that ignores case and trailing spaces."""
-    return F.lower(F.regexp_replace(col(c), _TRAILING_SPACE, ""))
+    return F.lower(F.rtrim(col(c)))
 
 
 def parse_integer(c: str | Column, dtype: str = "bigint") -> Column:
@@ -42,14 +42,18 @@ def parse_integer(c: str | Column, dtype: str = "bigint") -> Column:
     return F.when(s.rlike(_INTEGER), s.try_cast(dtype))
 
 
+def _without(c: Column, text: str) -> Column:
+    return F.replace(c, F.lit(text), F.lit(""))
+
+
 def parse_price(c: str | Column) -> Column:
     """'KRW85,000' and 'KRW 85,000' give 85000; '-', '85000.0' and '₩85,000' give null."""
-    return parse_integer(F.regexp_replace(F.regexp_replace(col(c), "KRW", ""), ",", ""))
+    return parse_integer(_without(_without(col(c), "KRW"), ","))
 
 
 def parse_sales(c: str | Column) -> Column:
     """'1,500+' gives 1500; ',+' gives null."""
-    return parse_integer(F.regexp_replace(col(c), "[,+]", ""))
+    return parse_integer(_without(_without(col(c), ","), "+"))
 
 
 def is_bucketed_sales(c: str | Column) -> Column:

@@ -1,12 +1,13 @@
 """Price and stock change detection for watched product sizes.
 
-``change_history`` replays the monitor over a whole observation table:
-copies (same ``seq``) are dropped and each key keeps only its smallest SKU
-in Spark; the rows are then hash-partitioned by key and sorted by arrival
-within each partition, and ``mapInPandas`` walks them with the monitor's
-state machine.  Memory is one key's state, not one key's rows, so a key with
-very many observations streams through its task instead of being collected.
-Alert text and counts are built by Spark afterwards.
+``change_history`` replays the monitor over a whole observation table in
+one shuffle: rows are hash-partitioned by key and sorted by (key, SKU,
+arrival) within each partition, and ``mapInPandas`` walks them with the
+monitor's state machine, passing over copies (same ``seq``) and every SKU
+but the key's smallest, which sorts first.  Memory is one key's state, not
+one key's rows, so a key with very many observations streams through its
+task (and spills in the sort) instead of being collected.  Alert text and
+counts are built by Spark afterwards.
 """
 
 from __future__ import annotations
@@ -46,36 +47,123 @@ OUTCOME_FIELDS = ["stored", "first_seen", "cn_changed", "price_changed", "stock_
 
 
 def monitored_rows(observations: DataFrame) -> DataFrame:
-    """Observations that count: one copy per ``seq``, only each key's smallest SKU."""
+    """Observations that count: one copy per ``seq``, only each key's smallest SKU.
+
+    ``walk`` applies the same rules itself in its single pass; this form is
+    for inspecting which rows count.
+    """
     unique = observations.dropDuplicates(["seq"])
     smallest = unique.groupBy(*KEY).agg(F.min("sku_id").alias("sku_id"))
     return unique.join(smallest, [*KEY, "sku_id"], "left_semi").select(*OBSERVED)
 
 
-def _nullable(v):
-    return None if pd.isna(v) else v
+def _nulls_to_none(series: pd.Series):
+    return series.astype(object).where(series.notna(), None).to_numpy()
+
 
+def _walk_sorted(batches: Iterator[pd.DataFrame], seeded: bool = False) -> Iterator[pd.DataFrame]:
+    """Walk rows sorted by (key, [seed first,] sku_id, seq), carrying the key across batches.
 
-def _walk_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    key = None
+    The first SKU of a key's run is its smallest; rows of other SKUs and
+    already seen ``seq`` values are passed over.  With ``seeded``, a key's
+    run may start with a seed row holding its stored state (``seed`` true),
+    and each key's state after the walk is emitted as a ``kind = 'state'``
+    row in the observation columns (``stored`` tells whether it has one).
+    """
+    key = sku = last_seq = None
     walker: KeyWalker | None = None
+    fresh = True
+    states: list[tuple] = []
+
+    def close_key():
+        if seeded and key is not None:
+            st = walker.state
+            states.append((key[0], key[1], sku, st.snapshot_at if st else None, st.cn_lowest if st else None,
+                           st.offer_price if st else None, st.in_stock if st else None, last_seq, st is not None))
+
     for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            k = (row.spu_id, row.size_kr)
+        spu, size = pdf["spu_id"].to_numpy(), pdf["size_kr"].to_numpy()
+        skus, seqs, at = pdf["sku_id"].to_numpy(), pdf["seq"].to_numpy(), pdf["observed_at"].to_numpy()
+        cn, price = _nulls_to_none(pdf["cn_lowest"]), _nulls_to_none(pdf["offer_price"])
+        stock = _nulls_to_none(pdf["in_stock"])
+        seed = pdf["seed"].to_numpy() if seeded else None
+        has_state = _nulls_to_none(pdf["has_state"]) if seeded else None
+        keep, outcomes = [], []
+        for i in range(len(pdf)):
+            k = (spu[i], size[i])
             if k != key:
-                key, walker = k, KeyWalker()
-            outcome = walker.observe(row.observed_at, _nullable(row.cn_lowest), _nullable(row.offer_price),
-                                     _nullable(row.in_stock), row.seq)
+                close_key()
+                key, sku, last_seq, walker, fresh = k, None, None, KeyWalker(), True
+                if seeded and seed[i]:
+                    sku, last_seq = skus[i], seqs[i]
+                    if has_state[i]:
+                        walker = KeyWalker(State(at[i], cn[i], price[i], stock[i], None))
+                    continue
+            if fresh:
+                fresh = False
+                if sku is None or skus[i] < sku:
+                    sku, last_seq = skus[i], (last_seq if sku == skus[i] else None)
+            if skus[i] != sku or (last_seq is not None and seqs[i] <= last_seq):
+                continue
+            last_seq = seqs[i]
+            outcome = walker.observe(at[i], cn[i], price[i], stock[i], seqs[i])
             if outcome is not None:
-                out.append((*row, *outcome))
-        yield pd.DataFrame(out, columns=OBSERVED + OUTCOME_FIELDS)
+                keep.append(i)
+                outcomes.append(outcome)
+        out = pd.concat(
+            [pdf.iloc[keep][OBSERVED].reset_index(drop=True), pd.DataFrame(outcomes, columns=OUTCOME_FIELDS)],
+            axis=1,
+        )
+        if seeded:
+            out["kind"] = "walk"
+        yield out
+    if seeded:
+        close_key()
+        frame = pd.DataFrame(states, columns=STATE_FIELDS, dtype=object)
+        empty = pd.Series([None] * len(frame), dtype=object)
+        typed = pd.DataFrame({c: frame[c] if c in STATE_FIELDS else empty for c in OBSERVED + OUTCOME_FIELDS})
+        typed["observed_at"] = pd.to_datetime(frame["observed_at"])
+        yield typed.assign(kind="state")
+
+
+STATE_FIELDS = ["spu_id", "size_kr", "sku_id", "observed_at", "cn_lowest", "offer_price", "in_stock", "seq",
+                "stored"]
+
+
+def walk(observations: DataFrame) -> DataFrame:
+    """Every counted, not-skipped observation with the monitor's outcome.
+
+    One shuffle: rows are hash-partitioned by key and sorted by
+    (key, SKU, arrival) within partitions, which is all the walk needs to
+    drop copies and other SKUs as it goes.
+    """
+    ordered = observations.select(*OBSERVED).repartition(*KEY).sortWithinPartitions(*KEY, "sku_id", "seq")
+    return ordered.mapInPandas(_walk_sorted, WALK_SCHEMA)
 
 
-def walk(rows: DataFrame) -> DataFrame:
-    """Every counted, not-skipped observation with the monitor's outcome."""
-    ordered = rows.repartition(*KEY).sortWithinPartitions(*KEY, "seq")
-    return ordered.mapInPandas(_walk_sorted, WALK_SCHEMA)
+def walk_seeded(observations: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """``walk`` continuing from stored per-key states; also emits each key's new state.
+
+    ``seeds`` has the key, ``sku_id`` (the key's SKU), ``snapshot_at``,
+    ``cn_lowest``, ``offer_price``, ``in_stock``, ``last_seq`` and
+    ``has_state``.  Output rows have ``kind`` 'walk' (as ``walk``) or 'state'.
+    """
+    rows = observations.select(*OBSERVED).withColumns({
+        "seed": F.lit(False), "has_state": F.lit(None).cast("boolean"),
+    })
+    if seeds is not None:
+        seed_rows = seeds.select(
+            "spu_id", "size_kr", "sku_id",
+            *[F.lit(None).cast(t).alias(c) for c, t in
+              (("style_id", "string"), ("brand", "string"), ("item_name", "string"))],
+            "cn_lowest", "offer_price", F.lit(None).cast("bigint").alias("est_payout"),
+            F.lit(None).cast("string").alias("goods_no"), "in_stock",
+            F.col("snapshot_at").alias("observed_at"), F.col("last_seq").alias("seq"),
+            F.lit(True).alias("seed"), "has_state",
+        )
+        rows = rows.unionByName(seed_rows)
+    ordered = rows.repartition(*KEY).sortWithinPartitions(*KEY, F.col("seed").desc(), "sku_id", "seq")
+    return ordered.mapInPandas(lambda it: _walk_sorted(it, seeded=True), WALK_SCHEMA + ", kind string")
 
 
 def state_rows(walked: DataFrame) -> DataFrame:
@@ -101,7 +189,7 @@ def state_rows(walked: DataFrame) -> DataFrame:
 
 def change_history(observations: DataFrame) -> DataFrame:
     """Each key's first sighting and every change, as stored state rows."""
-    return state_rows(walk(monitored_rows(observations)))
+    return state_rows(walk(observations))
 
 
 def change_summary(walked: DataFrame) -> DataFrame:

@@ -104,13 +104,14 @@ class Workbook:
     load_date: date
 
 
-def loadable_workbooks(files: DataFrame, clean: DataFrame) -> list[Workbook]:
-    """Export-pattern files that have rows, in name-date order.
+def loadable_workbooks(files: DataFrame, rows: DataFrame) -> list[Workbook]:
+    """Export-pattern files that have workbook rows, in name-date order.
 
-    The result is one entry per landed workbook, a short list of metadata.
+    ``rows`` may be raw or clean rows; only their file names are read.  The
+    result is one entry per landed workbook, a short list of metadata.
     """
     named = export_candidates(files).filter(F.col("name_date").isNotNull())
-    with_rows = clean.select("file_name").distinct()
+    with_rows = rows.select("file_name").distinct()
     rows = (
         named.join(with_rows, "file_name", "left_semi")
         .select("file_name", "name_date")
@@ -121,6 +122,7 @@ def loadable_workbooks(files: DataFrame, clean: DataFrame) -> list[Workbook]:
 
 
 def failed_files(clean: DataFrame, names: list[str]) -> set[str]:
+    """Workbooks among ``names`` whose keys fail validation."""
     scoped = clean.filter(F.col("file_name").isin(names))
     return {r.file_name for r in key_violations(scoped).select("file_name").distinct().collect()}
 
@@ -197,13 +199,21 @@ class CatalogStore:
         A workbook dated on or before the last published load has been done
         already, so a stopped replay resumes after its last completed date.
         With ``skip_failed`` false, a failing workbook raises ``LoadFailed``
-        before anything is written.
+        before anything is published.
+
+        The workbooks' clean rows are written once to a staging folder of
+        this load; validation, history and the new version all read that
+        table, so the raw rows are parsed once and later stages start from
+        a short lineage.
         """
         head = self.head()
         todo = [w for w in workbooks if head is None or w.load_date > head.load_date]
         if not todo:
             return []
-        bad = failed_files(clean, [w.file_name for w in todo])
+        stage = f"{self.root}/staging/{uuid.uuid4().hex}"
+        clean.filter(F.col("file_name").isin([w.file_name for w in todo])).write.parquet(stage)
+        staged = self.spark.read.parquet(stage)
+        bad = {r.file_name for r in key_violations(staged).select("file_name").distinct().collect()}
         if bad and not skip_failed:
             raise LoadFailed(f"key validation failed for {sorted(bad)}")
         done = [w for w in todo if w.file_name not in bad]
@@ -221,7 +231,7 @@ class CatalogStore:
         pairs = [(a.file_name, b.load_date) for a, b in zip(done[:-1], done[1:])]
         if pairs:
             archive = self.spark.createDataFrame(pairs, "file_name string, archive_date date")
-            products, variants = catalog_of(clean.filter(F.col("file_name").isin([p[0] for p in pairs])))
+            products, variants = catalog_of(staged.filter(F.col("file_name").isin([p[0] for p in pairs])))
             # The pair table has one row per loaded workbook, so it is small
             # by construction and safe to broadcast.
             for table, rows in (("products", products), ("variants", variants)):
@@ -240,6 +250,6 @@ class CatalogStore:
                 self._append_history(table, rows, key)
 
         last = done[-1]
-        products, variants = catalog_of(clean_of_file(clean, last.file_name))
+        products, variants = catalog_of(clean_of_file(staged, last.file_name))
         self._publish(last, products, variants)
         return done

@@ -20,7 +20,7 @@ from resalegap.plans.catalog import catalog_of, clean_of_file
 from resalegap.session import use_utc
 from resalegap.settings import RunSettings
 from resalegap.sources.exports import latest_export_file
-from resalegap.sources.tables import Tables
+from resalegap.sources.tables import Tables, spread
 
 
 class RunContext:
@@ -31,9 +31,14 @@ class RunContext:
         self.tables = Tables(spark, root)
         self.settings = settings or RunSettings()
 
+    @cached_property
+    def export_rows(self) -> DataFrame:
+        """Raw workbook rows, spread over the session's cores when landed as few files."""
+        return spread(self.tables.export_rows)
+
     @cached_property
     def clean(self) -> DataFrame:
-        return clean_export(self.tables.export_rows)
+        return clean_export(self.export_rows)
 
     @cached_property
     def latest(self):

@@ -20,6 +20,7 @@ from resalegap.plans.context import RunContext
 from resalegap.session import new_run_dir
 from resalegap.settings import RunSettings
 from resalegap.sources import exports
+from resalegap.sources.tables import spread
 
 
 def _ctx(spark: SparkSession, root: str, settings: RunSettings | None = None) -> RunContext:
@@ -35,7 +36,7 @@ def clean_export(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per workbook, rows reaching, passing and removed at each cumulative filter."""
-    return cleaning.cleaning_funnel(_ctx(spark, root).tables.export_rows)
+    return cleaning.cleaning_funnel(_ctx(spark, root).export_rows)
 
 
 def export_products(spark: SparkSession, root: str) -> DataFrame:
@@ -56,26 +57,26 @@ def export_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def export_profile(spark: SparkSession, root: str) -> DataFrame:
     """Column profile of the raw workbook rows."""
-    return profile.profile(_ctx(spark, root).tables.export_rows)
+    return profile.profile(_ctx(spark, root).export_rows)
 
 
 def approx_export_profile(spark: SparkSession, root: str) -> DataFrame:
     """Column profile with sketch-based distinct counts for every column."""
-    return profile.approx_profile(_ctx(spark, root).tables.export_rows)
+    return profile.approx_profile(_ctx(spark, root).export_rows)
 
 
 def sales_text_counts(spark: SparkSession, root: str) -> DataFrame:
     """The thirty most frequent raw sales texts."""
-    return profile.sales_text_counts(_ctx(spark, root).tables.export_rows)
+    return profile.sales_text_counts(_ctx(spark, root).export_rows)
 
 
 def approx_sales_text_counts(spark: SparkSession, root: str) -> DataFrame:
     """The most frequent raw sales texts from bounded-memory summaries."""
-    return profile.approx_sales_text_counts(_ctx(spark, root).tables.export_rows)
+    return profile.approx_sales_text_counts(_ctx(spark, root).export_rows)
 
 
 def _first_two_filters(ctx: RunContext) -> DataFrame:
-    return cleaning.keep_rows(ctx.tables.export_rows, cleaning.cleaning_rules()[:2])
+    return cleaning.keep_rows(ctx.export_rows, cleaning.cleaning_rules()[:2])
 
 
 def brand_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +139,7 @@ def daily_catalog_load(spark: SparkSession, root: str, store_root: str | None =
     """
     ctx = _ctx(spark, root)
     store = CatalogStore(spark, store_root or new_run_dir(spark, "catalog"))
-    wb = [w for w in loadable_workbooks(ctx.tables.export_files, ctx.clean)
+    wb = [w for w in loadable_workbooks(ctx.tables.export_files, ctx.export_rows)
           if w.file_name == ctx.latest.file_name]
     store.load(ctx.clean, wb, skip_failed=False)
     return store.current()[1]
@@ -147,7 +148,7 @@ def daily_catalog_load(spark: SparkSession, root: str, store_root: str | None =
 def _replayed_store(spark: SparkSession, root: str, store_root: str | None = None) -> CatalogStore:
     ctx = _ctx(spark, root)
     store = CatalogStore(spark, store_root or new_run_dir(spark, "catalog"))
-    store.load(ctx.clean, loadable_workbooks(ctx.tables.export_files, ctx.clean), skip_failed=True)
+    store.load(ctx.clean, loadable_workbooks(ctx.tables.export_files, ctx.export_rows), skip_failed=True)
     return store
 
 
@@ -336,14 +337,14 @@ def search_cards(spark: SparkSession, root: str) -> DataFrame:
     """Product cards of every saved search page, in page order."""
     from resalegap.operators.matching import search_cards as cards
 
-    return cards(_ctx(spark, root).tables.search_pages)
+    return cards(spread(_ctx(spark, root).tables.search_pages))
 
 
 def _matches(ctx: RunContext) -> DataFrame:
     from resalegap.operators.matching import listing_matches as matches
     from resalegap.operators.matching import search_cards as cards
 
-    pages = ctx.tables.search_pages
+    pages = spread(ctx.tables.search_pages)
     return matches(_worklist(ctx), pages, cards(pages), ctx.settings.max_cards)
 
 
@@ -356,20 +357,20 @@ def selected_responses(spark: SparkSession, root: str) -> DataFrame:
     """The options and inventory responses the size lookup uses, per listing."""
     from resalegap.operators.matching import selected_responses as selected
 
-    return selected(_ctx(spark, root).tables.product_responses)
+    return selected(spread(_ctx(spark, root).tables.product_responses))
 
 
 def size_availability(spark: SparkSession, root: str) -> DataFrame:
     """Each listing's ordered sizes with per-size stock."""
     from resalegap.operators.matching import size_availability as availability
 
-    return availability(_ctx(spark, root).tables.product_responses)
+    return availability(spread(_ctx(spark, root).tables.product_responses))
 
 
 def _outcomes(ctx: RunContext, matches: DataFrame) -> DataFrame:
     from resalegap.operators.matching import lookup_outcomes, size_availability as availability
 
-    return lookup_outcomes(matches, availability(ctx.tables.product_responses))
+    return lookup_outcomes(matches, availability(spread(ctx.tables.product_responses)))
 
 
 def offer_lookup_run(spark: SparkSession, root: str, settings: RunSettings | None = None,
@@ -403,9 +404,9 @@ def change_history(spark: SparkSession, root: str) -> DataFrame:
 def change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per 30-minute cycle: rows checked, rows changed and changes per field."""
     from resalegap.operators.changes import change_summary as summary
-    from resalegap.operators.changes import monitored_rows, walk
+    from resalegap.operators.changes import walk
 
-    return summary(walk(monitored_rows(_ctx(spark, root).tables.price_observations)))
+    return summary(walk(_ctx(spark, root).tables.price_observations))
 
 
 def latest_states(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:

@@ -53,3 +53,18 @@ def read_stream(spark: SparkSession, folder: str, name: str, glob: str | None =
 def read_table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Stream a landed table file ``<root>/<name>.parquet``."""
     return read_stream(spark, root, name, glob=f"{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    A table landed as one unsplittable file is read by a single task; the
+    per-row parsing after it then runs on one core.  Repartitioning such a
+    scan round-robin lets every core share that work.  Large tables arrive
+    in many splits, and then nothing changes.  Filters and column pruning
+    still reach the scan, since Catalyst pushes them through a repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

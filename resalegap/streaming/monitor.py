@@ -1,12 +1,12 @@
-"""The price monitor as a stateful stream.
+"""The price monitor as a stream.
 
-Observations are grouped by watched product size; Spark keeps each key's
-last stored state (and the last arrival processed) in its checkpointed
-state store, so the monitor survives restarts.  Within a batch a key's rows
-are walked in arrival order with the same state machine as the batch
-replay.  Each batch's state rows and cycle counts are written under the
-batch id, so a retried batch replaces its own output instead of adding to
-it.
+Each micro-batch runs the batch replay's single-shuffle walk, seeded with
+the stored state of the keys it touches: the key's SKU, its last stored
+state and the last arrival processed.  The state table is published as a
+version named by the batch id and each batch's state rows and cycle counts
+are written under the batch id, so a retried batch reads the state before
+its id and replaces only its own output; after a restart the query neither
+repeats nor drops state rows.
 
 A key counts only its smallest SKU.  The stream knows the SKUs seen so
 far; observations of one cycle arrive together, so the smallest SKU is seen
@@ -15,84 +15,51 @@ with the key's first cycle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from resalegap.functions.monitor import KeyWalker, State
-from resalegap.operators.changes import (
-    KEY, OBSERVED, OUTCOME_FIELDS, WALK_SCHEMA, change_summary, state_rows,
-)
-
-STATE_SCHEMA = (
-    "sku_id bigint, last_seq bigint, has_state boolean, snapshot_us bigint, cn_lowest bigint, "
-    "offer_price bigint, in_stock boolean, state_seq bigint"
-)
-
-
-def _value(v):
-    return None if pd.isna(v) else v
-
 
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    rows = rows.drop_duplicates("seq")
-    if state.exists:
-        sku, last_seq, has_state, at, cn, price, stock, sseq = state.get
-        walker = KeyWalker(State(at, cn, price, _value(stock), sseq) if has_state else None)
-        rows = rows[rows["seq"] > last_seq]
-    else:
-        sku, last_seq, walker = None, None, KeyWalker()
-    if rows.empty:
-        yield pd.DataFrame(columns=OBSERVED + OUTCOME_FIELDS)
-        return
-    smallest = rows["sku_id"].min()
-    sku = smallest if sku is None else min(sku, smallest)
-    out = []
-    kept = rows[rows["sku_id"] == sku][OBSERVED]
-    # Times are compared as epoch microseconds, the unit the state stores.
-    micros = kept["observed_at"].astype("datetime64[ns]").astype("int64") // 1000
-    for t, row in zip(micros, kept.itertuples(index=False)):
-        outcome = walker.observe(int(t), _value(row.cn_lowest), _value(row.offer_price),
-                                 _value(row.in_stock), row.seq)
-        if outcome is not None:
-            out.append((*row, *outcome))
-    last_seq = int(rows["seq"].max()) if last_seq is None else max(int(last_seq), int(rows["seq"].max()))
-    s = walker.state
-    state.update((
-        int(sku), last_seq, s is not None,
-        s.snapshot_at if s else None, s.cn_lowest if s else None, s.offer_price if s else None,
-        s.in_stock if s else None, int(s.seq) if s else None,
-    ))
-    yield pd.DataFrame(out, columns=OBSERVED + OUTCOME_FIELDS)
-
-
-def walk_stream(observations: DataFrame) -> DataFrame:
-    """Every counted, not-skipped observation with its outcome, as a stream."""
-    return observations.select(*OBSERVED).groupBy(*KEY).applyInPandasWithState(
-        _advance, WALK_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+from resalegap.operators.changes import KEY, change_summary, state_rows, walk_seeded
+from resalegap.plans.store import VersionedTable
+
+SEED_COLUMNS = ["spu_id", "size_kr", "sku_id", "snapshot_at", "cn_lowest", "offer_price", "in_stock",
+                "last_seq", "has_state"]
+
+
+def monitor_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Process one micro-batch of observations against the stored key states."""
+    spark = batch.sparkSession
+    table = VersionedTable(spark, f"{out}/key-state")
+    prev = table.read(before_seq=batch_id)
+    keys = batch.select(*KEY).distinct()
+    seeds = None if prev is None else prev.join(keys, KEY, "left_semi").select(*SEED_COLUMNS)
+    walked = walk_seeded(batch, seeds).persist()
+    try:
+        part = f"batch={batch_id:012d}"
+        steps = walked.filter(F.col("kind") == "walk")
+        state_rows(steps).write.mode("overwrite").parquet(f"{out}/states/{part}")
+        change_summary(steps).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            f"{out}/summary/{part}"
+        )
+        touched = walked.filter(F.col("kind") == "state").select(
+            "spu_id", "size_kr", "sku_id", F.col("observed_at").alias("snapshot_at"), "cn_lowest",
+            "offer_price", "in_stock", F.col("seq").alias("last_seq"), F.col("stored").alias("has_state"),
+        )
+        state = touched if prev is None else prev.join(keys, KEY, "left_anti").select(*SEED_COLUMNS).unionByName(touched)
+        table.publish(state, batch_id, version=f"batch-{batch_id:012d}")
+    finally:
+        walked.unpersist()
 
 
 def run_monitor(observations: DataFrame, out: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:
-    """Start the monitor; state rows go to ``out/states``, cycle counts to ``out/summary``."""
-    out = out.rstrip("/")
+    """Start the monitor; state rows go to ``out/states``, cycle counts to ``out/summary``.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        walked = batch.persist()
-        try:
-            part = f"batch={batch_id:012d}"
-            state_rows(walked).write.mode("overwrite").parquet(f"{out}/states/{part}")
-            change_summary(walked).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{out}/summary/{part}"
-            )
-        finally:
-            walked.unpersist()
-
-    writer = walk_stream(observations).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    In production the trigger is ``{"processingTime": "30 minutes"}``; the
+    default processes what has landed and stops.
+    """
+    out = out.rstrip("/")
+    writer = observations.writeStream.foreachBatch(
+        lambda batch, batch_id: monitor_batch(batch, batch_id, out)
+    ).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from resalegap.operators.changes import change_history, change_summary, monitored_rows, walk
+from resalegap.operators.changes import change_history, change_summary, walk
 from resalegap.schemas import PRICE_OBSERVATIONS
 from resalegap.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def test_late_nulls_copies_and_other_skus(spark):
     assert states[1].cn_lowest == 0 and states[1].cn_changed
     assert states[2].stock_changed and states[2].message.endswith("재고 Y→N")
     assert states[3].message == "Acme ST1 (265) | 무신사가 50→1,234,567"
-    cycles = {r.cycle_start: r for r in change_summary(walk(monitored_rows(obs))).collect()}
+    cycles = {r.cycle_start: r for r in change_summary(walk(obs)).collect()}
     assert sorted(cycles) == [T0, T0 + dt.timedelta(minutes=30)]
     assert sum(r.checked for r in cycles.values()) == 4
     assert sum(r.changed for r in cycles.values()) == 3
