@@ -60,18 +60,15 @@ def offers_as_of(offer_log: DataFrame, queries: DataFrame) -> DataFrame:
     return summaries_to_current(known.withColumnRenamed("day", "snap_date"), "snap_date")
 
 
-def successful_workbooks(files: DataFrame, clean: DataFrame) -> list:
-    books = loadable_workbooks(files, clean)
+def successful_workbooks(files: DataFrame, rows: DataFrame, clean: DataFrame) -> list:
+    """Workbooks whose load would pass validation, in date order (a short list)."""
+    books = loadable_workbooks(files, rows)
     bad = failed_files(clean, [w.file_name for w in books]) if books else set()
     return [w for w in books if w.file_name not in bad]
 
 
-def backfill_picks(clean: DataFrame, files: DataFrame, offer_log: DataFrame,
-                   settings: RunSettings, dates: list[date] | None = None) -> DataFrame:
-    """The rebuilt pick rows of every successful load date (or only ``dates``)."""
-    books = successful_workbooks(files, clean)
-    if dates is not None:
-        books = [w for w in books if w.load_date in set(dates)]
+def backfill_picks(clean: DataFrame, books: list, offer_log: DataFrame, settings: RunSettings) -> DataFrame:
+    """The rebuilt pick rows of the given successful workbooks' dates."""
     spark = clean.sparkSession
     if not books:
         return spark.createDataFrame([], _recorded_schema(spark))
@@ -109,7 +106,7 @@ def _recorded_schema(spark: SparkSession):
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
-def record_backfill(clean: DataFrame, files: DataFrame, offer_log: DataFrame,
+def record_backfill(clean: DataFrame, books: list, offer_log: DataFrame,
                     settings: RunSettings, root: str) -> DataFrame:
     """Append each date's rebuilt picks partitioned by ``snap_date`` and return the history.
 
@@ -119,9 +116,9 @@ def record_backfill(clean: DataFrame, files: DataFrame, offer_log: DataFrame,
     spark = clean.sparkSession
     existing = read_parquet_if_exists(spark, root)
     done = set() if existing is None else {r.snap_date for r in existing.select("snap_date").distinct().collect()}
-    todo = [w.load_date for w in successful_workbooks(files, clean) if w.load_date not in done]
+    todo = [w for w in books if w.load_date not in done]
     if todo:
-        backfill_picks(clean, files, offer_log, settings, todo).write.mode("append").partitionBy(
+        backfill_picks(clean, todo, offer_log, settings).write.mode("append").partitionBy(
             "snap_date"
         ).parquet(root)
     stored = read_parquet_if_exists(spark, root)

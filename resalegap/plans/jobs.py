@@ -484,10 +484,16 @@ def catalog_page_ingest(spark: SparkSession, root: str, table_root: str | None =
 
 # --- pick history and report -------------------------------------------------------------
 
+def _books(ctx: RunContext) -> list:
+    from resalegap.plans.backfill import successful_workbooks
+
+    return successful_workbooks(ctx.tables.export_files, ctx.export_rows, ctx.clean)
+
+
 def _backfill(ctx: RunContext) -> DataFrame:
     from resalegap.plans.backfill import backfill_picks
 
-    return backfill_picks(ctx.clean, ctx.tables.export_files, ctx.tables.offer_log, ctx.settings)
+    return backfill_picks(ctx.clean, _books(ctx), ctx.tables.offer_log, ctx.settings)
 
 
 def pick_backfill(spark: SparkSession, root: str, settings: RunSettings | None = None,
@@ -496,7 +502,7 @@ def pick_backfill(spark: SparkSession, root: str, settings: RunSettings | None =
     from resalegap.plans.backfill import record_backfill
 
     ctx = _ctx(spark, root, settings)
-    return record_backfill(ctx.clean, ctx.tables.export_files, ctx.tables.offer_log, ctx.settings,
+    return record_backfill(ctx.clean, _books(ctx), ctx.tables.offer_log, ctx.settings,
                            picks_root or new_run_dir(spark, "pick-history"))
 
 
@@ -571,7 +577,7 @@ def report_publish(spark: SparkSession, root: str, settings: RunSettings | None
     picks_root = new_run_dir(spark, "pick-history")
     from resalegap.plans.backfill import record_backfill
 
-    recorded = record_backfill(ctx.clean, ctx.tables.export_files, ctx.tables.offer_log, ctx.settings, picks_root)
+    recorded = record_backfill(ctx.clean, _books(ctx), ctx.tables.offer_log, ctx.settings, picks_root)
     return publish_report(recorded, ctx.tables.offer_log, ctx.settings, out_root or new_run_dir(spark, "report"))
 
 
