@@ -90,16 +90,25 @@ def profile(df: DataFrame, distinct_cols: int = 10) -> DataFrame:
     return _assemble(df, _exact_distinct(df, positions))
 
 
-def approx_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+def approx_profile(df: DataFrame, lg_k: int = 14, exact_below: int = 100) -> DataFrame:
     """As ``profile`` with a distinct count for every column, from sketches.
 
-    A column whose sketch estimate is below a safety margin over
-    ``exact_below`` is recounted exactly, so small counts are exact; the
-    sketches' relative error stays well inside 5% elsewhere.
+    Each column gets a HyperLogLog sketch with 2**lg_k buckets (relative
+    error about 0.8% at lg_k 14); sketches are a single binary state per
+    column, merged across partitions.  A column whose estimate is below
+    a safety margin over ``exact_below`` is recounted exactly, so small
+    counts are exact.
     """
     cols = df.columns
+
+    def sketchable(c: str):
+        t = df.schema[c].dataType.simpleString()
+        col = F.col(f"`{c}`")
+        return col if t in ("string", "bigint", "int", "binary") else col.cast("string")
+
     sketch = df.agg(*[
-        F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d{i + 1}") for i, c in enumerate(cols)
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(c), lg_k)).alias(f"d{i + 1}")
+        for i, c in enumerate(cols)
     ]).first()
     estimates = {i + 1: sketch[f"d{i + 1}"] for i in range(len(cols))}
     margin = exact_below * 2

@@ -35,8 +35,9 @@ def reconcile_load(files: DataFrame, clean: DataFrame, status: DataFrame,
     check is skipped, and a file with no loaded rows is not loaded.
     """
     expected = clean.groupBy("file_name").agg(F.count(F.lit(1)).alias("expected"))
-    loaded = status.groupBy("file_name").agg(F.sum("sku_count").alias("loaded"))
-    names = export_candidates(files).select("file_name")
+    # A name listed under two paths has the same count on both rows.
+    loaded = status.groupBy("file_name").agg(F.max("sku_count").alias("loaded"))
+    names = export_candidates(files).select("file_name").distinct()
     rows = names.join(expected, "file_name", "left").join(loaded, "file_name", "left").select(
         "file_name",
         F.coalesce(F.col("expected"), F.lit(0)).cast("bigint").alias("expected"),

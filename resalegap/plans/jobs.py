@@ -9,6 +9,7 @@ what they wrote.
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ from resalegap.sources import exports
 from resalegap.sources.tables import spread
 
 
+log = logging.getLogger(__name__)
+
+
 def _ctx(spark: SparkSession, root: str, settings: RunSettings | None = None) -> RunContext:
     return RunContext(spark, root, settings)
 
@@ -286,16 +290,25 @@ def log_watchlist(spark: SparkSession, root: str) -> DataFrame:
 
 def pick_run(spark: SparkSession, root: str, settings: RunSettings | None = None,
              picks_root: str | None = None, dry_run: bool = False) -> DataFrame:
-    """Record today's picks and return the run's rows (or only the count on a dry run)."""
+    """Record today's picks against current offers and return the run's rows.
+
+    When the run has picks, the per-brand summary is logged.  A dry run
+    writes nothing and returns only how many picks the whole lookup log
+    would give (``pick_count``).
+    """
+    from resalegap.operators.reports import brand_summary
     from resalegap.plans.pick_table import record_picks
 
+    if dry_run:
+        return pick_count(spark, root)
     ctx = _ctx(spark, root, settings)
     s = ctx.settings
     found = picks.pick_opportunities(ctx.products, ctx.variants, ctx.current_offers, s.ratio)
-    if dry_run:
-        return found.agg(F.count(F.lit(1)).cast("bigint").alias("picks"))
-    run = picks.stamp_picks(found, s.at(ctx.business_date, s.pick_time))
-    return record_picks(run, picks_root or new_run_dir(spark, "picks"))
+    at = s.at(ctx.business_date, s.pick_time)
+    recorded = record_picks(picks.stamp_picks(found, at), picks_root or new_run_dir(spark, "picks"))
+    for row in brand_summary(recorded, at + s.summary_delay, s.summary_lookback).collect():
+        log.info("picks by brand: %s", row.asDict())
+    return recorded
 
 
 def brand_pick_summary(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
