@@ -27,10 +27,10 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from resalegap.operators.cleaning import export_products
 from resalegap.operators.sizes import VARIANT_COLUMNS, with_sizes
+from resalegap.plans.store import read_parquet_if_exists
 from resalegap.sources.exports import export_candidates
 
 PRODUCT_COLUMNS = [
@@ -144,18 +144,9 @@ class CatalogStore:
     def _commits_path(self) -> str:
         return f"{self.root}/commits"
 
-    def _read(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        try:
-            return reader.parquet(path)
-        except AnalysisException as e:
-            if any(m in str(e) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
-                return None
-            raise
-
     # reads
     def commits(self) -> DataFrame:
-        found = self._read(self._commits_path(), COMMIT_SCHEMA)
+        found = read_parquet_if_exists(self.spark, self._commits_path(), COMMIT_SCHEMA)
         return found if found is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def head(self):
@@ -173,7 +164,7 @@ class CatalogStore:
         )
 
     def history(self, table: str) -> DataFrame | None:
-        return self._read(self._history_path(table))
+        return read_parquet_if_exists(self.spark, self._history_path(table))
 
     # writes
     def _append_history(self, table: str, rows: DataFrame, key: str) -> None:

@@ -556,13 +556,7 @@ def report_feed(spark: SparkSession, root: str, settings: RunSettings | None = N
 
 
 def report_filter(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
-    """The report as the viewer shows it with the configured filters.
-
-    The number of rows shown is recorded as an observed metric of the
-    returned DataFrame (``shown``), available once it has been collected.
-    """
-    from pyspark.sql import Observation
-
+    """The report as the viewer shows it with the configured filters; logs the rows shown."""
     from resalegap.operators.reports import report_filter as view
 
     ctx = _ctx(spark, root, settings)
@@ -570,8 +564,9 @@ def report_filter(spark: SparkSession, root: str, settings: RunSettings | None =
     day = None
     if v.days_back is not None:
         day = (ctx.business_date - timedelta(days=v.days_back)).isoformat()
-    shown = Observation("report_rows_shown")
-    return view(_feed(ctx), day, v.brand, v.search).observe(shown, F.count(F.lit(1)).alias("shown"))
+    shown = view(_feed(ctx), day, v.brand, v.search)
+    log.info("report rows shown: %d", shown.count())
+    return shown
 
 
 def report_brands(spark: SparkSession, root: str) -> DataFrame:
