@@ -151,3 +151,23 @@ def offer_size_stock(current: DataFrame) -> DataFrame:
         "style_key", "goods_no", F.col("pos").cast("int").alias("pos"),
         F.col("e.size").alias("size"), F.col("e.available").alias("available"),
     )
+
+
+def lookup_miss_streaks(offers: DataFrame) -> DataFrame:
+    """Per style: lookups, misses since the last found lookup, and when it was last found.
+
+    Styles the retailer keeps not finding can be retired from the daily
+    lookups.  The window and the aggregation share one partitioning by
+    style, so the log is shuffled once.
+    """
+    unique = offers.dropDuplicates(["seq"]).withColumn("style_key", style_key())
+    by_style = Window.partitionBy("style_key")
+    marked = unique.withColumn("last_found_at", F.max(F.when(F.col("found"), F.col("updated_at"))).over(by_style))
+    after = F.col("last_found_at").isNull() | (F.col("updated_at") > F.col("last_found_at"))
+    return marked.groupBy("style_key").agg(
+        F.min("style_id").alias("style_id"),
+        F.count(F.lit(1)).cast("bigint").alias("lookups"),
+        F.count_if(~F.col("found") & after).cast("bigint").alias("misses_since_found"),
+        F.max("last_found_at").alias("last_found_at"),
+        F.max("updated_at").alias("last_lookup_at"),
+    )

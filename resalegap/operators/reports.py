@@ -141,3 +141,23 @@ def report_filter(feed: DataFrame, date: str | None = None, brand: str | None =
 def report_brands(feed: DataFrame) -> DataFrame:
     """Distinct brands of the report in binary order, for the brand filter."""
     return feed.select("brand").distinct().orderBy(F.col("brand").cast("binary"))
+
+
+def pick_margin_bands(picks: DataFrame, width: int = 5) -> DataFrame:
+    """Picks per day, brand and resale-margin band of ``width`` percentage points.
+
+    ``band_start`` is the band's lower edge (``-20`` holds margins from -20.0
+    up to but excluding -15.0); brands compare ignoring case and trailing
+    spaces.  Shows whether a day's opportunities are a few deep discounts or
+    many shallow ones.
+    """
+    band = (F.floor(F.col("cn_margin_pct") / width) * width).cast("int")
+    return (
+        _brand_group(picks.withColumn("band_start", band), "snap_date", "band_start")
+        .agg(
+            F.min("brand").alias("brand"),
+            F.count(F.lit(1)).cast("bigint").alias("picks"),
+            mean_round(F.col("offer_price")).alias("avg_price"),
+        )
+        .select("snap_date", "brand", "band_start", "picks", "avg_price")
+    )

@@ -649,3 +649,17 @@ def daily_run(spark: SparkSession, root: str, settings: RunSettings | None = Non
     from resalegap.plans.daily import daily_run as run
 
     return run(_ctx(spark, root, settings), run_root or new_run_dir(spark, "daily"))
+
+
+# --- further reports ---------------------------------------------------------------------
+
+def lookup_miss_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per style: lookups, misses since it was last found, last found and last looked up."""
+    return offers.lookup_miss_streaks(_ctx(spark, root).tables.offer_log)
+
+
+def pick_margin_bands(spark: SparkSession, root: str, width: int = 5) -> DataFrame:
+    """Rebuilt picks per day, brand and resale-margin band."""
+    from resalegap.operators.reports import pick_margin_bands as bands
+
+    return bands(_backfill(_ctx(spark, root)), width)
