@@ -24,22 +24,34 @@ def _tenths_pct(numer: str, denom: str) -> str:
     )
 
 
-def _picks(offers: str) -> str:
-    margin = "(o.price - c.est_payout)"
-    cn_margin = "(o.price - c.cn_lowest)"
+def pick_columns(c: str = "c", o: str = "o") -> str:
+    """Select list of a pick from catalogue alias ``c`` and offer alias ``o``."""
+    margin = f"({o}.price - {c}.est_payout)"
+    cn_margin = f"({o}.price - {c}.cn_lowest)"
     return f"""
-WITH {CURRENT}, {CATALOG}, offers AS ({offers})
-SELECT c.spu_id, c.style_id, c.brand, c.item_name, c.sku_id, c.size_kr, c.est_payout, c.cn_lowest,
-       c.avg_30_day, c.total_sales, o.price AS offer_price, o.goods_no, o.in_stock,
+       {c}.spu_id, {c}.style_id, {c}.brand, {c}.item_name, {c}.sku_id, {c}.size_kr, {c}.est_payout,
+       {c}.cn_lowest, {c}.avg_30_day, {c}.total_sales, {o}.price AS offer_price, {o}.goods_no, {o}.in_stock,
        {margin} AS margin,
-       CASE WHEN c.est_payout <> 0 THEN ({_tenths_pct(margin, 'c.est_payout')})::DECIMAL(14,1) END AS margin_pct,
+       CASE WHEN {c}.est_payout <> 0 THEN ({_tenths_pct(margin, f'{c}.est_payout')})::DECIMAL(14,1) END AS margin_pct,
        {cn_margin} AS cn_margin,
-       ({_tenths_pct(cn_margin, 'c.cn_lowest')})::DECIMAL(14,1) AS cn_margin_pct,
-       'musinsa(' || o.price || ') < cn_lowest(' || c.cn_lowest || ') * 0.85 = '
-         || ((c.cn_lowest * 85 + 50) // 100) || ' (수수료 15% 감안)' AS pick_reason
+       ({_tenths_pct(cn_margin, f'{c}.cn_lowest')})::DECIMAL(14,1) AS cn_margin_pct,
+       'musinsa(' || {o}.price || ') < cn_lowest(' || {c}.cn_lowest || ') * 0.85 = '
+         || (({c}.cn_lowest * 85 + 50) // 100) || ' (수수료 15% 감안)' AS pick_reason"""
+
+
+def pick_conditions(c: str = "c", o: str = "o") -> str:
+    return (
+        f"{c}.style_key IS NOT NULL AND {o}.price > 0 AND {c}.cn_lowest > 0 AND {o}.in_stock "
+        f"AND coalesce({c}.size_kr, '') <> '' AND {o}.price * 100 < {c}.cn_lowest * 85"
+    )
+
+
+def _picks(offers: str) -> str:
+    return f"""
+WITH {CURRENT}, {CATALOG}, offers AS ({offers})
+SELECT {pick_columns()}
 FROM cat c JOIN offers o ON c.style_key = lower(rtrim(o.style_id))
-WHERE c.style_key IS NOT NULL AND o.price > 0 AND c.cn_lowest > 0 AND o.in_stock
-  AND coalesce(c.size_kr, '') <> '' AND o.price * 100 < c.cn_lowest * 85
+WHERE {pick_conditions()}
 """
 
 

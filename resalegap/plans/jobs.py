@@ -156,37 +156,42 @@ def _replayed_store(spark: SparkSession, root: str, store_root: str | None = Non
     return store
 
 
+def _history(spark: SparkSession, root: str, table: str, store_root: str | None) -> DataFrame:
+    """A replay's history table; empty (with its schema) when nothing was archived."""
+    from resalegap.plans.catalog import catalog_of
+
+    hist = _replayed_store(spark, root, store_root).history(table)
+    if hist is not None:
+        return hist
+    products, variants = catalog_of(_ctx(spark, root).clean)
+    return (products if table == "products" else variants).limit(0)
+
+
 def export_history_replay(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Replay every workbook in date order and return the variant history."""
-    store = _replayed_store(spark, root, store_root)
-    hist = store.history("variants")
-    cols = sizes.VARIANT_COLUMNS + ["load_date"]
-    if hist is None:
-        return spark.createDataFrame([], store.current()[1].schema).select(*cols)
-    return hist.select(*cols)
+    return _history(spark, root, "variants", store_root).select(*sizes.VARIANT_COLUMNS, "load_date")
 
 
 def product_history(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Replay every workbook in date order and return the product history."""
-    store = _replayed_store(spark, root, store_root)
     cols = ["spu_id", "load_date", "style_id", "item_name", "brand", "primary_category",
             "spu_image", "file_name"]
-    hist = store.history("products")
-    if hist is None:
-        return spark.createDataFrame([], store.current()[0].schema).select(*cols)
-    return hist.select(*cols)
+    return _history(spark, root, "products", store_root).select(*cols)
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """After a full replay: current products, current variants, history dates.
 
-    The three tables are tagged and counted in one aggregate.
+    The three tables are tagged and counted in one aggregate; with no
+    successful load all three are 0.
     """
     store = _replayed_store(spark, root)
-    products, variants = store.current()
-    parts = products.select(F.lit("p").alias("t"), F.lit(None).cast("date").alias("d")).unionByName(
-        variants.select(F.lit("v").alias("t"), F.lit(None).cast("date").alias("d"))
-    )
+    parts = spark.createDataFrame([], "t string, d date")
+    current = store.current()
+    if current is not None:
+        products, variants = current
+        parts = parts.unionByName(products.select(F.lit("p").alias("t"), F.lit(None).cast("date").alias("d")))
+        parts = parts.unionByName(variants.select(F.lit("v").alias("t"), F.lit(None).cast("date").alias("d")))
     hist = store.history("variants")
     if hist is not None:
         parts = parts.unionByName(hist.select(F.lit("h").alias("t"), F.col("load_date").alias("d")))

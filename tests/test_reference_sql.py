@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from resalegap.operators import cleaning_sql, offers_sql, picks_sql
+from resalegap.operators import cleaning_sql, history_sql, offers_sql, picks_sql
 from resalegap.plans import jobs
 from resalegap.plans.catalog import LoadFailed
 from tests.conftest import duckdb_rows, multiset
@@ -47,6 +47,17 @@ CASES = {
     "log_watchlist": (jobs.log_watchlist, picks_sql.LOG_WATCHLIST_SQL),
     "lookup_worklist": (jobs.lookup_worklist, picks_sql.LOOKUP_WORKLIST_SQL),
     "priced_lookup_worklist": (jobs.priced_lookup_worklist, picks_sql.PRICED_LOOKUP_WORKLIST_SQL),
+    "export_history_replay": (jobs.export_history_replay, history_sql.EXPORT_HISTORY_REPLAY_SQL),
+    "product_history": (jobs.product_history, history_sql.PRODUCT_HISTORY_SQL),
+    "snapshot_counts": (jobs.snapshot_counts, history_sql.SNAPSHOT_COUNTS_SQL),
+    "load_audit": (jobs.load_audit, history_sql.LOAD_AUDIT_SQL),
+    "pick_backfill": (jobs.pick_backfill, history_sql.PICK_BACKFILL_SQL),
+    "brand_daily_picks": (jobs.brand_daily_picks, history_sql.BRAND_DAILY_PICKS_SQL),
+    "pick_history_counts": (jobs.pick_history_counts, history_sql.PICK_HISTORY_COUNTS_SQL),
+    "report_rows": (jobs.report_rows, history_sql.REPORT_ROWS_SQL),
+    "report_feed": (jobs.report_feed, history_sql.REPORT_FEED_SQL),
+    "report_brands": (jobs.report_brands, history_sql.REPORT_BRANDS_SQL),
+    "report_publish": (jobs.report_publish, history_sql.REPORT_FEED_SQL),
 }
 
 
