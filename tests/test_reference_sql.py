@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from resalegap.operators import cleaning_sql, history_sql, offers_sql, picks_sql
+from resalegap.operators import cleaning_sql, history_sql, lookups_sql, offers_sql, picks_sql
 from resalegap.plans import jobs
 from resalegap.plans.catalog import LoadFailed
 from tests.conftest import duckdb_rows, multiset
@@ -58,6 +58,11 @@ CASES = {
     "report_feed": (jobs.report_feed, history_sql.REPORT_FEED_SQL),
     "report_brands": (jobs.report_brands, history_sql.REPORT_BRANDS_SQL),
     "report_publish": (jobs.report_publish, history_sql.REPORT_FEED_SQL),
+    "brand_selection": (jobs.brand_selection, lookups_sql.BRAND_SELECTION_SQL),
+    "selected_brand_rows": (jobs.selected_brand_rows, lookups_sql.SELECTED_BRAND_ROWS_SQL),
+    "selected_responses": (jobs.selected_responses, lookups_sql.SELECTED_RESPONSES_SQL),
+    "load_reconciliation": (jobs.load_reconciliation, lookups_sql.LOAD_RECONCILIATION_SQL),
+    "fresh_export_file": (jobs.fresh_export_file, lookups_sql.FRESH_EXPORT_FILE_SQL),
 }
 
 
