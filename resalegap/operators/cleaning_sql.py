@@ -216,3 +216,9 @@ SELECT f.path, f.file_name, coalesce(skus.n, 0) AS sku_count, coalesce(spus.n, 0
        coalesce(skus.n, 0) > 0 AS loaded
 FROM export_files f LEFT JOIN skus ON f.file_name = skus.file_name LEFT JOIN spus ON f.file_name = spus.file_name
 """
+
+EXPORT_ROWS_STREAM_SQL = f"""
+SELECT file_name, row_no, load_date, spu_id, sku_id, style_id, brand, primary_category, size_spec,
+       avg_30_day, cn_lowest, est_payout, total_sales
+FROM ({CLEAN_ROWS})
+"""

@@ -7,7 +7,7 @@ that day's catalogue to the current offers as of the end of that day.
 
 from __future__ import annotations
 
-from resalegap.operators.cleaning_sql import CLEAN_ROWS, PRODUCTS, VARIANTS
+from resalegap.operators.cleaning_sql import CLEAN_ROWS, LATEST_FILE, PRODUCTS, VARIANTS
 from resalegap.operators.picks_sql import pick_columns, pick_conditions
 from resalegap.settings import CATALOG_LINK, OFFER_LINK
 
@@ -132,3 +132,11 @@ FROM f
 """
 
 REPORT_BRANDS_SQL = f"SELECT DISTINCT brand FROM ({REPORT_FEED_SQL}) ORDER BY brand::BLOB"
+
+REPORT_FILTER_SQL = f"""
+SELECT spu_id, style_id, brand, item_name, size_kr, offer_price, goods_no, display_name, snap_date
+FROM ({REPORT_FEED_SQL})
+WHERE snap_date = strftime((SELECT max(load_date) FROM ({LATEST_FILE})) - INTERVAL 1 DAY, '%Y-%m-%d')
+  AND brand = 'Korvane'
+  AND (contains(lower(style_id), 'glide') OR contains(lower(item_name), 'glide'))
+"""

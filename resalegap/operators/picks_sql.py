@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from resalegap.operators.cleaning_sql import CURRENT
+from resalegap.operators.cleaning_sql import CURRENT, LATEST_FILE
 from resalegap.operators.offers_sql import CURRENT_OFFERS
 
 # Current variants with their product's fields and the style join key.
@@ -110,3 +110,22 @@ ORDER BY style_id
 LOOKUP_WORKLIST_SQL = _worklist(0)
 
 PRICED_LOOKUP_WORKLIST_SQL = _worklist(50000)
+
+PICK_RUN_SQL = f"""
+SELECT *, ((SELECT load_date FROM ({LATEST_FILE})) + INTERVAL 8 HOUR)::TIMESTAMP AS snapshot_at,
+       (SELECT load_date FROM ({LATEST_FILE})) AS snap_date
+FROM ({FRESH_PICK_OPPORTUNITIES_SQL})
+"""
+
+BRAND_PICK_SUMMARY_SQL = f"""
+SELECT min(brand) AS brand, count(*) AS picks,
+       ((sign(sum(cn_margin_pct * 10)) * ((abs(sum(cn_margin_pct * 10))::BIGINT * 2 + count(cn_margin_pct))
+          // (2 * count(cn_margin_pct))))::DECIMAL(18,0) * 0.1)::DECIMAL(14,1) AS avg_cn_margin_pct,
+       (sign(sum(offer_price)) * ((abs(sum(offer_price)) * 2 + count(offer_price)) // (2 * count(offer_price))))::BIGINT
+         AS avg_price,
+       (sign(sum(cn_lowest)) * ((abs(sum(cn_lowest)) * 2 + count(cn_lowest)) // (2 * count(cn_lowest))))::BIGINT
+         AS avg_cn_lowest
+FROM ({PICK_RUN_SQL})
+GROUP BY lower(rtrim(brand))
+ORDER BY picks DESC
+"""

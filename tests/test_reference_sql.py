@@ -63,6 +63,12 @@ CASES = {
     "selected_responses": (jobs.selected_responses, lookups_sql.SELECTED_RESPONSES_SQL),
     "load_reconciliation": (jobs.load_reconciliation, lookups_sql.LOAD_RECONCILIATION_SQL),
     "fresh_export_file": (jobs.fresh_export_file, lookups_sql.FRESH_EXPORT_FILE_SQL),
+    "report_filter": (jobs.report_filter, history_sql.REPORT_FILTER_SQL),
+    "pick_run": (jobs.pick_run, picks_sql.PICK_RUN_SQL),
+    "brand_pick_summary": (jobs.brand_pick_summary, picks_sql.BRAND_PICK_SUMMARY_SQL),
+    "export_rows_stream": (jobs.export_rows_stream, cleaning_sql.EXPORT_ROWS_STREAM_SQL),
+    "offer_log_stream_latest": (jobs.offer_log_stream_latest, offers_sql.CURRENT_OFFER_UPSERT_SQL),
+    "streaming_picks": (jobs.streaming_picks, picks_sql.PICK_OPPORTUNITIES_SQL),
 }
 
 
