@@ -59,29 +59,34 @@ def key_violations(clean: DataFrame) -> DataFrame:
     counts).  ``orphan_variant``: rows whose product ID matches no product of
     the file; products are derived from the same rows, so these are exactly
     the rows without a product ID.
+
+    One pass over the rows: counts per (workbook, variant ID), combined
+    map-side, then rolled up per workbook.
     """
-    per_file = clean.groupBy("file_name").agg(
+    per_sku = clean.groupBy("file_name", "sku_id").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("spu_id").isNull() | F.col("sku_id").isNull()).alias("null_id"),
-        F.count_if(F.col("spu_id").isNull()).alias("orphan_variant"),
+        F.count_if(F.col("spu_id").isNull()).alias("orphan"),
+    )
+    repeated = F.col("sku_id").isNotNull() & (F.col("n") > 1)
+    per_file = per_sku.groupBy("file_name").agg(
+        F.sum("null_id").alias("null_id"),
+        F.sum("orphan").alias("orphan"),
+        F.sum(F.when(repeated, F.col("n"))).alias("dup_rows"),
+        F.count_if(repeated).alias("dup_skus"),
     )
-    ids = per_file.select(
-        "file_name",
-        F.inline(F.array(
-            F.struct(F.lit("null_id").alias("kind"), F.col("null_id").alias("bad_rows")),
-            F.struct(F.lit("orphan_variant").alias("kind"), F.col("orphan_variant").alias("bad_rows")),
-        )),
-    ).withColumn("distinct_skus", F.lit(None).cast("bigint"))
-    dups = (
-        clean.filter(F.col("sku_id").isNotNull())
-        .groupBy("file_name", "sku_id")
-        .count()
-        .filter(F.col("count") > 1)
-        .groupBy("file_name")
-        .agg(F.sum("count").alias("bad_rows"), F.count(F.lit(1)).alias("distinct_skus"))
-        .select("file_name", F.lit("duplicate_sku").alias("kind"), "bad_rows", "distinct_skus")
+    kinds = F.array(
+        F.struct(F.lit("null_id").alias("kind"), F.col("null_id").alias("bad_rows"),
+                 F.lit(None).cast("bigint").alias("distinct_skus")),
+        F.struct(F.lit("duplicate_sku").alias("kind"), F.col("dup_rows").alias("bad_rows"),
+                 F.col("dup_skus").alias("distinct_skus")),
+        F.struct(F.lit("orphan_variant").alias("kind"), F.col("orphan").alias("bad_rows"),
+                 F.lit(None).cast("bigint").alias("distinct_skus")),
     )
-    return ids.unionByName(dups).filter(F.col("bad_rows") > 0).select(
-        "file_name", "kind", F.col("bad_rows").cast("bigint"), F.col("distinct_skus").cast("bigint")
+    return (
+        per_file.select("file_name", F.inline(kinds))
+        .filter(F.col("bad_rows") > 0)
+        .select("file_name", "kind", F.col("bad_rows").cast("bigint"), F.col("distinct_skus").cast("bigint"))
     )
 
 

@@ -52,7 +52,7 @@ def daily_run(ctx: RunContext, run_root: str) -> DataFrame:
         needs_load = row is None or row.status != "pass"
     try:
         if needs_load:
-            books = [w for w in loadable_workbooks(t.export_files, ctx.export_rows)
+            books = [w for w in loadable_workbooks(t.export_files, t.export_rows)
                      if w.file_name == ctx.latest.file_name]
             store.load(ctx.clean, books, skip_failed=False)
     except LoadFailed:

@@ -15,13 +15,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resalegap.operators import cleaning, offers, picks, profile, sizes
-from resalegap.plans.catalog import CatalogStore, key_violations, loadable_workbooks
+from resalegap.operators import brands as brand_ops
+from resalegap.operators import changes as change_ops
+from resalegap.operators import cleaning, matching, offers, picks, profile, quality, reports, sizes
+from resalegap.operators import history as history_ops
+from resalegap.plans import (
+    backfill, catalog, daily, lookup_log, offer_table, pick_table, report_sink, state_table,
+)
 from resalegap.plans.context import RunContext
 from resalegap.session import new_run_dir
 from resalegap.settings import RunSettings
-from resalegap.sources import exports
-from resalegap.sources.tables import spread
+from resalegap.sources import catalog_pages, exports, tables
+from resalegap.streaming import exports as export_stream
+from resalegap.streaming import monitor as monitor_stream
+from resalegap.streaming import offers as offer_stream
+from resalegap.streaming import picks as pick_stream
 
 
 log = logging.getLogger(__name__)
@@ -56,7 +64,7 @@ def variant_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 def export_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Per workbook, the key problems that would fail its load."""
-    return key_violations(_ctx(spark, root).clean)
+    return catalog.key_violations(_ctx(spark, root).clean)
 
 
 def export_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -95,9 +103,8 @@ def category_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def export_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per variant, resale price or payout changes between consecutive workbooks."""
-    from resalegap.operators.history import export_price_changes as changes
 
-    return changes(_ctx(spark, root).clean)
+    return history_ops.export_price_changes(_ctx(spark, root).clean)
 
 
 # --- landing folder ----------------------------------------------------------------------
@@ -142,28 +149,28 @@ def daily_catalog_load(spark: SparkSession, root: str, store_root: str | None =
     checkpoint folder when none is given.
     """
     ctx = _ctx(spark, root)
-    store = CatalogStore(spark, store_root or new_run_dir(spark, "catalog"))
-    wb = [w for w in loadable_workbooks(ctx.tables.export_files, ctx.export_rows)
+    store = catalog.CatalogStore(spark, store_root or new_run_dir(spark, "catalog"))
+    wb = [w for w in catalog.loadable_workbooks(ctx.tables.export_files, ctx.tables.export_rows)
           if w.file_name == ctx.latest.file_name]
     store.load(ctx.clean, wb, skip_failed=False)
     return store.current()[1]
 
 
-def _replayed_store(spark: SparkSession, root: str, store_root: str | None = None) -> CatalogStore:
+def _replayed_store(spark: SparkSession, root: str, store_root: str | None = None) -> catalog.CatalogStore:
     ctx = _ctx(spark, root)
-    store = CatalogStore(spark, store_root or new_run_dir(spark, "catalog"))
-    store.load(ctx.clean, loadable_workbooks(ctx.tables.export_files, ctx.export_rows), skip_failed=True)
+    store = catalog.CatalogStore(spark, store_root or new_run_dir(spark, "catalog"))
+    books = catalog.loadable_workbooks(ctx.tables.export_files, ctx.tables.export_rows)
+    store.load(ctx.clean, books, skip_failed=True)
     return store
 
 
 def _history(spark: SparkSession, root: str, table: str, store_root: str | None) -> DataFrame:
     """A replay's history table; empty (with its schema) when nothing was archived."""
-    from resalegap.plans.catalog import catalog_of
 
     hist = _replayed_store(spark, root, store_root).history(table)
     if hist is not None:
         return hist
-    products, variants = catalog_of(_ctx(spark, root).clean)
+    products, variants = catalog.catalog_of(_ctx(spark, root).clean)
     return (products if table == "products" else variants).limit(0)
 
 
@@ -214,20 +221,17 @@ def snapshot_counts(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def load_status(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: current variants and products that came from it."""
-    from resalegap.operators.quality import load_status as status
 
     ctx = _ctx(spark, root)
-    return status(ctx.tables.export_files, ctx.products, ctx.variants)
+    return quality.load_status(ctx.tables.export_files, ctx.products, ctx.variants)
 
 
 def load_reconciliation(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
     """Expected against loaded rows per workbook, and whether to reload."""
-    from resalegap.operators.quality import load_status as status
-    from resalegap.operators.quality import reconcile_load
 
     ctx = _ctx(spark, root, settings)
-    st = status(ctx.tables.export_files, ctx.products, ctx.variants)
-    return reconcile_load(ctx.tables.export_files, ctx.clean, st,
+    st = quality.load_status(ctx.tables.export_files, ctx.products, ctx.variants)
+    return quality.reconcile_load(ctx.tables.export_files, ctx.clean, st,
                           ctx.settings.max_diff, ctx.settings.max_pct)
 
 
@@ -235,10 +239,9 @@ def load_reconciliation(spark: SparkSession, root: str, settings: RunSettings |
 
 def current_offer_upsert(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
     """Merge the lookup log day by day into the current-offers table."""
-    from resalegap.plans.offer_table import upsert_by_day
 
     ctx = _ctx(spark, root)
-    return upsert_by_day(spark, ctx.tables.offer_log, table_root or new_run_dir(spark, "offers"))
+    return offer_table.upsert_by_day(spark, ctx.tables.offer_log, table_root or new_run_dir(spark, "offers"))
 
 
 def offer_price_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -301,8 +304,6 @@ def pick_run(spark: SparkSession, root: str, settings: RunSettings | None = None
     writes nothing and returns only how many picks the whole lookup log
     would give (``pick_count``).
     """
-    from resalegap.operators.reports import brand_summary
-    from resalegap.plans.pick_table import record_picks
 
     if dry_run:
         return pick_count(spark, root)
@@ -310,31 +311,29 @@ def pick_run(spark: SparkSession, root: str, settings: RunSettings | None = None
     s = ctx.settings
     found = picks.pick_opportunities(ctx.products, ctx.variants, ctx.current_offers, s.ratio)
     at = s.at(ctx.business_date, s.pick_time)
-    recorded = record_picks(picks.stamp_picks(found, at), picks_root or new_run_dir(spark, "picks"))
-    for row in brand_summary(recorded, at + s.summary_delay, s.summary_lookback).collect():
+    recorded = pick_table.record_picks(picks.stamp_picks(found, at), picks_root or new_run_dir(spark, "picks"))
+    for row in reports.brand_summary(recorded, at + s.summary_delay, s.summary_lookback).collect():
         log.info("picks by brand: %s", row.asDict())
     return recorded
 
 
 def brand_pick_summary(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
     """Per brand summary of the latest pick run."""
-    from resalegap.operators.reports import brand_summary
 
     ctx = _ctx(spark, root, settings)
     s = ctx.settings
     run = pick_run(spark, root, settings)
     as_of = s.at(ctx.business_date, s.pick_time) + s.summary_delay
-    return brand_summary(run, as_of, s.summary_lookback)
+    return reports.brand_summary(run, as_of, s.summary_lookback)
 
 
 
 # --- retailer lookups --------------------------------------------------------------------
 
 def _worklist(ctx: RunContext, cn_lowest_min: int | None = None) -> DataFrame:
-    from resalegap.operators.matching import lookup_worklist as worklist
 
     s = ctx.settings
-    return worklist(
+    return matching.lookup_worklist(
         ctx.products, ctx.variants, ctx.tables.offer_log, ctx.business_date, s.category,
         s.min_sales, s.cn_lowest_min if cn_lowest_min is None else cn_lowest_min,
     )
@@ -353,17 +352,14 @@ def priced_lookup_worklist(spark: SparkSession, root: str, settings: RunSettings
 
 def search_cards(spark: SparkSession, root: str) -> DataFrame:
     """Product cards of every saved search page, in page order."""
-    from resalegap.operators.matching import search_cards as cards
 
-    return cards(spread(_ctx(spark, root).tables.search_pages))
+    return matching.search_cards(tables.spread(_ctx(spark, root).tables.search_pages))
 
 
 def _matches(ctx: RunContext) -> DataFrame:
-    from resalegap.operators.matching import listing_matches as matches
-    from resalegap.operators.matching import search_cards as cards
 
-    pages = spread(ctx.tables.search_pages)
-    return matches(_worklist(ctx), pages, cards(pages), ctx.settings.max_cards)
+    pages = tables.spread(ctx.tables.search_pages)
+    return matching.listing_matches(_worklist(ctx), pages, matching.search_cards(pages), ctx.settings.max_cards)
 
 
 def listing_matches(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
@@ -373,68 +369,60 @@ def listing_matches(spark: SparkSession, root: str, settings: RunSettings | None
 
 def selected_responses(spark: SparkSession, root: str) -> DataFrame:
     """The options and inventory responses the size lookup uses, per listing."""
-    from resalegap.operators.matching import selected_responses as selected
 
-    return selected(spread(_ctx(spark, root).tables.product_responses))
+    return matching.selected_responses(tables.spread(_ctx(spark, root).tables.product_responses))
 
 
 def size_availability(spark: SparkSession, root: str) -> DataFrame:
     """Each listing's ordered sizes with per-size stock."""
-    from resalegap.operators.matching import size_availability as availability
 
-    return availability(spread(_ctx(spark, root).tables.product_responses))
+    return matching.size_availability(tables.spread(_ctx(spark, root).tables.product_responses))
 
 
 def _outcomes(ctx: RunContext, matches: DataFrame) -> DataFrame:
-    from resalegap.operators.matching import lookup_outcomes, size_availability as availability
 
-    return lookup_outcomes(matches, availability(spread(ctx.tables.product_responses)))
+    availability = matching.size_availability(tables.spread(ctx.tables.product_responses))
+    return matching.lookup_outcomes(matches, availability)
 
 
 def offer_lookup_run(spark: SparkSession, root: str, settings: RunSettings | None = None,
                      log_root: str | None = None) -> DataFrame:
     """Turn today's saved pages and responses into offer and miss rows and log them."""
-    from resalegap.plans.lookup_log import append_lookups
 
     ctx = _ctx(spark, root, settings)
     rows = _outcomes(ctx, _matches(ctx))
-    return append_lookups(rows, log_root or new_run_dir(spark, "offer-log"))
+    return lookup_log.append_lookups(rows, log_root or new_run_dir(spark, "offer-log"))
 
 
 def match_stats(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
     """Today's lookup outcomes: attempted, found, found with stock."""
-    from resalegap.operators.matching import match_stats as stats
 
     ctx = _ctx(spark, root, settings)
     matches = _matches(ctx)
-    return stats(matches, _outcomes(ctx, matches))
+    return matching.match_stats(matches, _outcomes(ctx, matches))
 
 
 # --- price monitor -----------------------------------------------------------------------
 
 def change_history(spark: SparkSession, root: str) -> DataFrame:
     """Replay the monitor over all observations: first sightings and every change."""
-    from resalegap.operators.changes import change_history as history
 
-    return history(_ctx(spark, root).tables.price_observations)
+    return change_ops.change_history(_ctx(spark, root).tables.price_observations)
 
 
 def change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per 30-minute cycle: rows checked, rows changed and changes per field."""
-    from resalegap.operators.changes import change_summary as summary
-    from resalegap.operators.changes import walk
 
-    return summary(walk(_ctx(spark, root).tables.price_observations))
+    return change_ops.change_summary(change_ops.walk(_ctx(spark, root).tables.price_observations))
 
 
 def latest_states(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
     """Latest stored state per watched product size at the daily state check."""
-    from resalegap.operators.changes import change_history as history
-    from resalegap.operators.changes import latest_states as latest
 
     ctx = _ctx(spark, root, settings)
     s = ctx.settings
-    return latest(history(ctx.tables.price_observations), s.at(ctx.business_date, s.state_check_time))
+    states = change_ops.change_history(ctx.tables.price_observations)
+    return change_ops.latest_states(states, s.at(ctx.business_date, s.state_check_time))
 
 
 def _watch(ctx: RunContext) -> DataFrame:
@@ -443,48 +431,39 @@ def _watch(ctx: RunContext) -> DataFrame:
 
 def seed_states(spark: SparkSession, root: str, states_root: str | None = None) -> DataFrame:
     """Append baseline states for watched sizes that have none; return them."""
-    from resalegap.operators.changes import change_history as history
-    from resalegap.operators.changes import seed_states as seed
-    from resalegap.plans.state_table import append_states
 
     ctx = _ctx(spark, root)
-    rows = seed(_watch(ctx), history(ctx.tables.price_observations))
-    return append_states(rows, states_root or new_run_dir(spark, "states"))
+    rows = change_ops.seed_states(_watch(ctx), change_ops.change_history(ctx.tables.price_observations))
+    return state_table.append_states(rows, states_root or new_run_dir(spark, "states"))
 
 
 def detect_changes(spark: SparkSession, root: str, settings: RunSettings | None = None,
                    states_root: str | None = None) -> DataFrame:
     """Compare the watchlist with the latest states at the end of the business day."""
-    from resalegap.operators.changes import change_history as history
-    from resalegap.operators.changes import detect_changes as detect
-    from resalegap.operators.changes import latest_states as latest
-    from resalegap.plans.state_table import append_changed_states
 
     ctx = _ctx(spark, root, settings)
-    states = latest(history(ctx.tables.price_observations), ctx.settings.end_of_day(ctx.business_date))
+    history = change_ops.change_history(ctx.tables.price_observations)
+    states = change_ops.latest_states(history, ctx.settings.end_of_day(ctx.business_date))
     watch = _watch(ctx)
-    found = detect(watch, states)
-    return append_changed_states(found, watch, states_root or new_run_dir(spark, "states"))
+    found = change_ops.detect_changes(watch, states)
+    return state_table.append_changed_states(found, watch, states_root or new_run_dir(spark, "states"))
 
 
 # --- brands and catalogue pages ----------------------------------------------------------
 
 def brand_selection(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
     """Each configured brand name resolved to one seller-site brand."""
-    from resalegap.operators.brands import brand_selection as select
 
     ctx = _ctx(spark, root, settings)
-    return select(spark, ctx.tables.brand_directory, ctx.settings.brands)
+    return brand_ops.brand_selection(spark, ctx.tables.brand_directory, ctx.settings.brands)
 
 
 def selected_brand_rows(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
     """The newest workbook's clean rows of the configured brands."""
-    from resalegap.operators.brands import brand_selection as select
-    from resalegap.operators.brands import rows_of_brands
 
     ctx = _ctx(spark, root, settings)
-    chosen = select(spark, ctx.tables.brand_directory, ctx.settings.brands)
-    return rows_of_brands(ctx.latest_clean, chosen).select(
+    chosen = brand_ops.brand_selection(spark, ctx.tables.brand_directory, ctx.settings.brands)
+    return brand_ops.rows_of_brands(ctx.latest_clean, chosen).select(
         "file_name", "row_no", "spu_id", "sku_id", "brand", "style_id", "size_spec", "cn_lowest",
         "total_sales",
     )
@@ -492,56 +471,49 @@ def selected_brand_rows(spark: SparkSession, root: str, settings: RunSettings |
 
 def catalog_page_ingest(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
     """Flatten saved catalogue API pages into one row per product and store them."""
-    from resalegap.sources.catalog_pages import ITEM_COLUMNS, flatten_catalog_pages
 
-    items = flatten_catalog_pages(_ctx(spark, root).tables.catalog_pages)
+    items = catalog_pages.flatten_catalog_pages(_ctx(spark, root).tables.catalog_pages)
     path = table_root or new_run_dir(spark, "catalog-items")
     items.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*ITEM_COLUMNS)
+    return spark.read.parquet(path).select(*catalog_pages.ITEM_COLUMNS)
 
 
 # --- pick history and report -------------------------------------------------------------
 
 def _books(ctx: RunContext) -> list:
-    from resalegap.plans.backfill import successful_workbooks
 
-    return successful_workbooks(ctx.tables.export_files, ctx.export_rows, ctx.clean)
+    return backfill.successful_workbooks(ctx.tables.export_files, ctx.tables.export_rows, ctx.clean)
 
 
 def _backfill(ctx: RunContext) -> DataFrame:
-    from resalegap.plans.backfill import backfill_picks
 
-    return backfill_picks(ctx.clean, _books(ctx), ctx.tables.offer_log, ctx.settings)
+    return backfill.backfill_picks(ctx.clean, _books(ctx), ctx.tables.offer_log, ctx.settings)
 
 
 def pick_backfill(spark: SparkSession, root: str, settings: RunSettings | None = None,
                   picks_root: str | None = None) -> DataFrame:
     """Rebuild and record the pick history of every successful load date."""
-    from resalegap.plans.backfill import record_backfill
 
     ctx = _ctx(spark, root, settings)
-    return record_backfill(ctx.clean, _books(ctx), ctx.tables.offer_log, ctx.settings,
+    return backfill.record_backfill(ctx.clean, _books(ctx), ctx.tables.offer_log, ctx.settings,
                            picks_root or new_run_dir(spark, "pick-history"))
 
 
 def brand_daily_picks(spark: SparkSession, root: str) -> DataFrame:
     """Pick count, mean resale margin and mean retail price per brand and day."""
-    from resalegap.operators.reports import brand_daily_picks as daily
 
-    return daily(_backfill(_ctx(spark, root)))
+    return reports.brand_daily_picks(_backfill(_ctx(spark, root)))
 
 
 def pick_history_counts(spark: SparkSession, root: str) -> DataFrame:
     """Recorded pick rows per pick date, newest first."""
-    from resalegap.operators.reports import pick_history
 
-    return pick_history(_backfill(_ctx(spark, root)))
+    return reports.pick_history(_backfill(_ctx(spark, root)))
 
 
 def _report_rows(ctx: RunContext) -> DataFrame:
-    from resalegap.operators.reports import report_rows as rows
 
-    return rows(_backfill(ctx), ctx.tables.offer_log)
+    return reports.report_rows(_backfill(ctx), ctx.tables.offer_log)
 
 
 def report_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -550,9 +522,8 @@ def report_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _feed(ctx: RunContext) -> DataFrame:
-    from resalegap.operators.reports import report_feed as feed
 
-    return feed(_report_rows(ctx), ctx.settings.catalog_link, ctx.settings.offer_link)
+    return reports.report_feed(_report_rows(ctx), ctx.settings.catalog_link, ctx.settings.offer_link)
 
 
 def report_feed(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
@@ -562,88 +533,75 @@ def report_feed(spark: SparkSession, root: str, settings: RunSettings | None = N
 
 def report_filter(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
     """The report as the viewer shows it with the configured filters; logs the rows shown."""
-    from resalegap.operators.reports import report_filter as view
 
     ctx = _ctx(spark, root, settings)
     v = ctx.settings.report_view
     day = None
     if v.days_back is not None:
         day = (ctx.business_date - timedelta(days=v.days_back)).isoformat()
-    shown = view(_feed(ctx), day, v.brand, v.search)
+    shown = reports.report_filter(_feed(ctx), day, v.brand, v.search)
     log.info("report rows shown: %d", shown.count())
     return shown
 
 
 def report_brands(spark: SparkSession, root: str) -> DataFrame:
     """Distinct brands in the report, for the brand filter."""
-    from resalegap.operators.reports import report_brands as brands
 
-    return brands(_feed(_ctx(spark, root)))
+    return reports.report_brands(_feed(_ctx(spark, root)))
 
 
 def report_publish(spark: SparkSession, root: str, settings: RunSettings | None = None,
                    out_root: str | None = None) -> DataFrame:
     """Publish the report rows, pick counts per date and brand list as JSON datasets."""
-    from resalegap.plans.report_sink import publish_report
 
     ctx = _ctx(spark, root, settings)
     picks_root = new_run_dir(spark, "pick-history")
-    from resalegap.plans.backfill import record_backfill
 
-    recorded = record_backfill(ctx.clean, _books(ctx), ctx.tables.offer_log, ctx.settings, picks_root)
-    return publish_report(recorded, ctx.tables.offer_log, ctx.settings, out_root or new_run_dir(spark, "report"))
+    recorded = backfill.record_backfill(ctx.clean, _books(ctx), ctx.tables.offer_log, ctx.settings, picks_root)
+    out = out_root or new_run_dir(spark, "report")
+    return report_sink.publish_report(recorded, ctx.tables.offer_log, ctx.settings, out)
 
 
 # --- streams -----------------------------------------------------------------------------
 
 def export_rows_stream(spark: SparkSession, root: str, run_root: str | None = None) -> DataFrame:
     """Ingest landed workbook rows as a stream and return the clean table it built."""
-    from resalegap.sources.tables import read_table_stream
-    from resalegap.streaming.exports import STREAM_COLUMNS, ingest_exports
 
     _ctx(spark, root)
     run = run_root or new_run_dir(spark, "export-stream")
-    ingest_exports(read_table_stream(spark, root, "export_rows"), f"{run}/rows", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/rows").select(*STREAM_COLUMNS)
+    rows = tables.read_table_stream(spark, root, "export_rows")
+    export_stream.ingest_exports(rows, f"{run}/rows", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/rows").select(*export_stream.STREAM_COLUMNS)
 
 
 def offer_log_stream_latest(spark: SparkSession, root: str, run_root: str | None = None) -> DataFrame:
     """Maintain the current-offers table from the lookup log stream and return it."""
-    from resalegap.plans.offer_table import OfferTable
-    from resalegap.sources.tables import read_table_stream
-    from resalegap.streaming.offers import maintain_current_offers
 
     _ctx(spark, root)
     run = run_root or new_run_dir(spark, "offer-stream")
-    maintain_current_offers(read_table_stream(spark, root, "offer_log"), f"{run}/table",
-                            f"{run}/checkpoint").awaitTermination()
-    return OfferTable(spark, f"{run}/table").current()
+    lookups = tables.read_table_stream(spark, root, "offer_log")
+    offer_stream.maintain_current_offers(lookups, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return offer_table.OfferTable(spark, f"{run}/table").current()
 
 
 def streaming_picks(spark: SparkSession, root: str, run_root: str | None = None) -> DataFrame:
     """Produce picks from the lookup log stream against the current catalogue."""
-    from resalegap.operators.picks import PICK_COLUMNS
-    from resalegap.sources.tables import read_table_stream
-    from resalegap.streaming.picks import stream_picks
-
     ctx = _ctx(spark, root)
     run = run_root or new_run_dir(spark, "pick-stream")
-    stream_picks(ctx.products, ctx.variants, read_table_stream(spark, root, "offer_log"), f"{run}/picks",
-                 f"{run}/checkpoint", ctx.settings.ratio).awaitTermination()
-    return spark.read.parquet(f"{run}/picks").select(*PICK_COLUMNS)
+    offers_in = tables.read_table_stream(spark, root, "offer_log")
+    pick_stream.stream_picks(ctx.products, ctx.variants, offers_in, f"{run}/picks", f"{run}/checkpoint",
+                             ctx.settings.ratio).awaitTermination()
+    return spark.read.parquet(f"{run}/picks").select(*picks.PICK_COLUMNS)
 
 
 def price_monitor_stream(spark: SparkSession, root: str, run_root: str | None = None) -> DataFrame:
     """Run the monitor over the observation stream and return the state rows it appended."""
-    from resalegap.operators.changes import STATE_COLUMNS
-    from resalegap.sources.tables import read_table_stream
-    from resalegap.streaming.monitor import run_monitor
 
     _ctx(spark, root)
     run = run_root or new_run_dir(spark, "monitor")
-    run_monitor(read_table_stream(spark, root, "price_observations"), f"{run}/out",
-                f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/out/states").select(*STATE_COLUMNS)
+    observations = tables.read_table_stream(spark, root, "price_observations")
+    monitor_stream.run_monitor(observations, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/out/states").select(*change_ops.STATE_COLUMNS)
 
 
 # --- the daily run -----------------------------------------------------------------------
@@ -651,9 +609,8 @@ def price_monitor_stream(spark: SparkSession, root: str, run_root: str | None =
 def daily_run(spark: SparkSession, root: str, settings: RunSettings | None = None,
               run_root: str | None = None) -> DataFrame:
     """The daily dataflow end to end; returns the picks it recorded."""
-    from resalegap.plans.daily import daily_run as run
 
-    return run(_ctx(spark, root, settings), run_root or new_run_dir(spark, "daily"))
+    return daily.daily_run(_ctx(spark, root, settings), run_root or new_run_dir(spark, "daily"))
 
 
 # --- further reports ---------------------------------------------------------------------
@@ -665,6 +622,5 @@ def lookup_miss_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def pick_margin_bands(spark: SparkSession, root: str, width: int = 5) -> DataFrame:
     """Rebuilt picks per day, brand and resale-margin band."""
-    from resalegap.operators.reports import pick_margin_bands as bands
 
-    return bands(_backfill(_ctx(spark, root)), width)
+    return reports.pick_margin_bands(_backfill(_ctx(spark, root)), width)
