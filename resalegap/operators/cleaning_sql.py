@@ -222,3 +222,20 @@ SELECT file_name, row_no, load_date, spu_id, sku_id, style_id, brand, primary_ca
        avg_30_day, cn_lowest, est_payout, total_sales
 FROM ({CLEAN_ROWS})
 """
+
+
+def _profile_sql() -> str:
+    from resalegap.schemas import EXPORT_ROWS
+
+    parts = []
+    for i, f in enumerate(EXPORT_ROWS.fields, start=1):
+        distinct = f"count(DISTINCT {f.name})" if i <= 10 else "NULL::BIGINT"
+        parts.append(
+            f"SELECT {i} AS position, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+            f"count(*) AS row_count, count(*) - count({f.name}) AS null_count, count({f.name}) AS non_null_count, "
+            f"{distinct} AS distinct_count FROM export_rows"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+EXPORT_PROFILE_SQL = _profile_sql()

@@ -140,3 +140,11 @@ WHERE snap_date = strftime((SELECT max(load_date) FROM ({LATEST_FILE})) - INTERV
   AND brand = 'Korvane'
   AND (contains(lower(style_id), 'glide') OR contains(lower(item_name), 'glide'))
 """
+
+PICK_MARGIN_BANDS_SQL = f"""
+SELECT snap_date, min(brand) AS brand, (floor(cn_margin_pct / 5) * 5)::INTEGER AS band_start, count(*) AS picks,
+       (sign(sum(offer_price)) * ((abs(sum(offer_price)) * 2 + count(offer_price)) // (2 * count(offer_price))))::BIGINT
+         AS avg_price
+FROM ({PICK_BACKFILL_SQL})
+GROUP BY snap_date, lower(rtrim(brand)), floor(cn_margin_pct / 5)
+"""

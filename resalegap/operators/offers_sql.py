@@ -52,3 +52,12 @@ SELECT style_key, goods_no, (u.pos - 1)::INTEGER AS pos, u.e.size AS size, u.e.a
 FROM cur, LATERAL (SELECT unnest(sizes) AS e, generate_subscripts(sizes, 1) AS pos) AS u
 WHERE found AND sizes IS NOT NULL
 """
+
+LOOKUP_MISS_STREAKS_SQL = """
+WITH u AS (SELECT DISTINCT ON (seq) *, lower(rtrim(style_id)) AS style_key FROM offer_log),
+m AS (SELECT *, max(CASE WHEN found THEN updated_at END) OVER (PARTITION BY style_key) AS last_found FROM u)
+SELECT style_key, min(style_id) AS style_id, count(*) AS lookups,
+       count(*) FILTER (WHERE NOT found AND (last_found IS NULL OR updated_at > last_found)) AS misses_since_found,
+       max(last_found) AS last_found_at, max(updated_at) AS last_lookup_at
+FROM m GROUP BY style_key
+"""

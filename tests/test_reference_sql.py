@@ -69,6 +69,9 @@ CASES = {
     "export_rows_stream": (jobs.export_rows_stream, cleaning_sql.EXPORT_ROWS_STREAM_SQL),
     "offer_log_stream_latest": (jobs.offer_log_stream_latest, offers_sql.CURRENT_OFFER_UPSERT_SQL),
     "streaming_picks": (jobs.streaming_picks, picks_sql.PICK_OPPORTUNITIES_SQL),
+    "export_profile": (jobs.export_profile, cleaning_sql.EXPORT_PROFILE_SQL),
+    "lookup_miss_streaks": (jobs.lookup_miss_streaks, offers_sql.LOOKUP_MISS_STREAKS_SQL),
+    "pick_margin_bands": (jobs.pick_margin_bands, history_sql.PICK_MARGIN_BANDS_SQL),
 }
 
 
