@@ -53,8 +53,12 @@ def test_late_nulls_copies_and_other_skus(spark):
     assert cycles[T0].checked == 1 and cycles[T0].changed == 0
 
 
-def _python_replay(rows):
-    """Straightforward per-key replay used as the expected result."""
+def _python_replay(rows, checked=None):
+    """Straightforward per-key replay used as the expected result.
+
+    Returns the seq of every stored state; ``checked`` collects every row
+    that was compared (first sightings and not-skipped rows) with its flags.
+    """
     rows = {r["seq"]: r for r in rows}.values()
     smallest = {}
     for r in rows:
@@ -70,9 +74,15 @@ def _python_replay(rows):
         if s is None:
             state[k] = (r["observed_at"], cn, price, r["in_stock"])
             out.append(r["seq"])
-        elif r["observed_at"] >= s[0] and (cn, price, r["in_stock"]) != s[1:]:
-            state[k] = (r["observed_at"], cn, price, r["in_stock"])
-            out.append(r["seq"])
+            if checked is not None:
+                checked.append((r, True, False, False, False))
+        elif r["observed_at"] >= s[0]:
+            flags = (cn != s[1], price != s[2], r["in_stock"] != s[3])
+            if checked is not None:
+                checked.append((r, False, *flags))
+            if any(flags):
+                state[k] = (r["observed_at"], cn, price, r["in_stock"])
+                out.append(r["seq"])
     return sorted(out)
 
 
@@ -81,3 +91,36 @@ def test_replay_equals_python_replay(spark, data_root):
     expected = _python_replay([r.asDict() for r in obs.collect()])
     got = sorted(r.seq for r in change_history(obs).collect())
     assert got == expected
+
+
+def test_latest_states_and_cycle_counts_follow_the_replay(spark, data_root):
+    from resalegap.operators.changes import latest_states
+
+    obs = read_table(spark, os.path.join(data_root, "sf0.001"), "price_observations")
+    rows = [r.asDict() for r in obs.collect()]
+    checked = []
+    stored = set(_python_replay(rows, checked))
+    by_seq = {r["seq"]: r for r in rows}
+    as_of = dt.datetime(2026, 11, 30, 12, 0)
+    latest = {}
+    for seq in stored:
+        r = by_seq[seq]
+        k = (r["spu_id"], r["size_kr"])
+        if r["observed_at"] <= as_of and (k not in latest or (r["observed_at"], seq) > latest[k][:2]):
+            latest[k] = (r["observed_at"], seq, r["cn_lowest"] or 0, r["offer_price"] or 0, r["in_stock"])
+    got = {(r.spu_id, r.size_kr): (r.snapshot_at, r.seq, r.cn_lowest, r.offer_price, r.in_stock)
+           for r in latest_states(change_history(obs), as_of).collect()}
+    assert got == latest
+    cycles = {}
+    for r, first, cn, price, stock in checked:
+        t = r["observed_at"]
+        start = t.replace(minute=t.minute - t.minute % 30, second=0, microsecond=0)
+        c = cycles.setdefault(start, [0, 0, 0, 0, 0])
+        c[0] += 1
+        c[1] += (not first) and (cn or price or stock)
+        c[2] += cn
+        c[3] += price
+        c[4] += stock
+    got_cycles = {r.cycle_start: [r.checked, r.changed, r.cn_changes, r.price_changes, r.stock_changes]
+                  for r in change_summary(walk(obs)).collect()}
+    assert got_cycles == cycles
