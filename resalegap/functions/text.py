@@ -66,10 +66,6 @@ def first_capture(c: str | Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(col(c), pattern, 1), F.lit(""))
 
 
-def blank_to_null(c: str | Column) -> Column:
-    return F.nullif(col(c), F.lit(""))
-
-
 def is_filled(c: str | Column) -> Column:
     """Neither null nor the empty string."""
     return F.coalesce(col(c) != F.lit(""), F.lit(False))

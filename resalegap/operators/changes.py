@@ -46,17 +46,6 @@ OUTCOME_FIELDS = ["stored", "first_seen", "cn_changed", "price_changed", "stock_
                   "old_cn_lowest", "old_offer_price", "old_in_stock"]
 
 
-def monitored_rows(observations: DataFrame) -> DataFrame:
-    """Observations that count: one copy per ``seq``, only each key's smallest SKU.
-
-    ``walk`` applies the same rules itself in its single pass; this form is
-    for inspecting which rows count.
-    """
-    unique = observations.dropDuplicates(["seq"])
-    smallest = unique.groupBy(*KEY).agg(F.min("sku_id").alias("sku_id"))
-    return unique.join(smallest, [*KEY, "sku_id"], "left_semi").select(*OBSERVED)
-
-
 def _nulls_to_none(series: pd.Series):
     return series.astype(object).where(series.notna(), None).to_numpy()
 
@@ -271,9 +260,3 @@ def detect_changes(current: DataFrame, latest: DataFrame) -> DataFrame:
         F.col("in_stock").alias("new_in_stock"), "cn_changed", "price_changed", "stock_changed",
         "changed", F.when(F.col("changed"), msg).alias("message"),
     )
-
-
-def seed_walker(state_row) -> KeyWalker:
-    """A walker resuming from a stored latest state."""
-    return KeyWalker(State(state_row.snapshot_at, state_row.cn_lowest, state_row.offer_price,
-                           state_row.in_stock, state_row.seq))

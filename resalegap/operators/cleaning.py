@@ -27,11 +27,6 @@ EXCLUDED_SPEC_PREFIX = "A/"
 # The workbook file name carries the export date: 'Export item search resultsYYYYMMDD.xlsx'.
 FILE_DATE = r"(\d{8})\.[^.]*$"
 
-CLEAN_COLUMNS = [
-    "file_name", "row_no", "load_date", "spu_id", "style_id", "item_name", "brand",
-    "primary_category", "spu_image", "sku_id", "size_spec", "sku_image", "listing_status",
-    "avg_30_day", "cn_lowest", "est_payout", "total_sales",
-]
 
 PRODUCT_FIELDS = ["style_id", "item_name", "brand", "primary_category", "spu_image"]
 

@@ -21,8 +21,6 @@ OFFER_FIELDS = [
     "discount_rate", "goods_no", "sizes", "in_stock", "updated_at", "seq",
 ]
 
-CURRENT_COLUMNS = ["style_key"] + OFFER_FIELDS
-
 
 def style_key(c: str | Column = "style_id") -> Column:
     """Style codes compare ignoring case and trailing spaces."""

@@ -20,11 +20,6 @@ from pyspark.sql import functions as F
 
 from resalegap.functions.text import is_bucketed_sales
 
-PROFILE_SCHEMA = (
-    "position int, column_name string, data_type string, row_count bigint, null_count bigint, "
-    "non_null_count bigint, distinct_count bigint"
-)
-
 
 def _exact_distinct(df: DataFrame, positions: list[int]) -> DataFrame:
     """(position, distinct_count) for the given 1-based column positions."""

@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from resalegap.operators.changes import change_history, change_summary, walk
 from resalegap.schemas import PRICE_OBSERVATIONS
 from resalegap.sources.tables import read_table
@@ -86,8 +88,9 @@ def _python_replay(rows, checked=None):
     return sorted(out)
 
 
-def test_replay_equals_python_replay(spark, data_root):
-    obs = read_table(spark, os.path.join(data_root, "sf0.001"), "price_observations")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_replay_equals_python_replay(spark, data_root, folder):
+    obs = read_table(spark, os.path.join(data_root, folder), "price_observations")
     expected = _python_replay([r.asDict() for r in obs.collect()])
     got = sorted(r.seq for r in change_history(obs).collect())
     assert got == expected

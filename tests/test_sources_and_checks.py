@@ -114,3 +114,14 @@ def test_reconciliation_thresholds(spark):
     got = {r.file_name[-7:-5]: (r.diff, r.status) for r in reconcile_load(files, clean, status).collect()}
     assert got == {"20": (10, "pass"), "21": (6, "reload"), "22": (11, "reload"), "23": (5, "skipped"),
                    "24": (7, "not_loaded")}
+
+
+def test_landing_folder_listing(spark, tmp_path):
+    from resalegap.sources.exports import list_landing_folder
+
+    for name in ("Export item search results20261130.xlsx", "notes.txt"):
+        (tmp_path / name).write_bytes(b"x")  # placeholder bytes, made up for the test
+    rows = {r.file_name: r for r in list_landing_folder(spark, str(tmp_path)).collect()}
+    assert set(rows) == {"Export item search results20261130.xlsx", "notes.txt"}
+    [latest] = latest_export_file(list_landing_folder(spark, str(tmp_path))).collect()
+    assert latest.file_name == "Export item search results20261130.xlsx"
