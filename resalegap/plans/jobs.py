@@ -146,14 +146,20 @@ def daily_catalog_load(spark: SparkSession, root: str, store_root: str | None =
     """Load the newest workbook into the catalogue store and return its variants.
 
     The store lives in ``store_root``, or in a new folder of the shared
-    checkpoint folder when none is given.
+    checkpoint folder when none is given.  Size coverage and the rows each
+    size step filled or cleared are logged for the loaded workbook.
     """
     ctx = _ctx(spark, root)
     store = catalog.CatalogStore(spark, store_root or new_run_dir(spark, "catalog"))
     wb = [w for w in catalog.loadable_workbooks(ctx.tables.export_files, ctx.tables.export_rows)
           if w.file_name == ctx.latest.file_name]
-    store.load(ctx.clean, wb, skip_failed=False)
-    return store.current()[1]
+    loaded = store.load(ctx.clean, wb, skip_failed=False)
+    products, variants = store.current()
+    if loaded:
+        log.info("size coverage: %s", sizes.size_coverage(variants).first().asDict())
+        steps = sizes.size_step_counts(sizes.with_sizes(ctx.latest_clean, products))
+        log.info("size steps: %s", steps.first().asDict())
+    return variants
 
 
 def _replayed_store(spark: SparkSession, root: str, store_root: str | None = None) -> catalog.CatalogStore:
@@ -387,11 +393,16 @@ def _outcomes(ctx: RunContext, matches: DataFrame) -> DataFrame:
 
 def offer_lookup_run(spark: SparkSession, root: str, settings: RunSettings | None = None,
                      log_root: str | None = None) -> DataFrame:
-    """Turn today's saved pages and responses into offer and miss rows and log them."""
+    """Turn today's saved pages and responses into offer and miss rows and log them.
 
+    Styles attempted, found and found in stock are logged once the rows are
+    stored; errored lookups store nothing and stay eligible.
+    """
     ctx = _ctx(spark, root, settings)
-    rows = _outcomes(ctx, _matches(ctx))
-    return lookup_log.append_lookups(rows, log_root or new_run_dir(spark, "offer-log"))
+    matches = _matches(ctx)
+    stored = lookup_log.append_lookups(_outcomes(ctx, matches), log_root or new_run_dir(spark, "offer-log"))
+    log.info("lookups: %s", matching.match_stats(matches, stored).first().asDict())
+    return stored
 
 
 def match_stats(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
@@ -594,6 +605,19 @@ def streaming_picks(spark: SparkSession, root: str, run_root: str | None = None)
     return spark.read.parquet(f"{run}/picks").select(*picks.PICK_COLUMNS)
 
 
+def start_price_monitor(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                        settings: RunSettings | None = None):
+    """Start the monitor on observation files landing in ``folder``, every monitor interval.
+
+    Returns the running ``StreamingQuery``; state rows go to ``out/states``
+    and cycle counts to ``out/summary``.
+    """
+    ctx = _ctx(spark, folder, settings)
+    observations = tables.read_stream(spark, folder, "price_observations")
+    return monitor_stream.run_monitor(observations, out, checkpoint,
+                                      {"processingTime": ctx.settings.monitor_interval})
+
+
 def price_monitor_stream(spark: SparkSession, root: str, run_root: str | None = None) -> DataFrame:
     """Run the monitor over the observation stream and return the state rows it appended."""
 
