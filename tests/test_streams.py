@@ -11,6 +11,7 @@ from resalegap.operators.offers import current_offers
 from resalegap.operators.changes import change_history
 from resalegap.plans import jobs
 from resalegap.plans.offer_table import OfferTable, upsert_by_day
+from resalegap.settings import RunSettings
 from resalegap.sources.tables import read_stream, read_table
 from resalegap.streaming.monitor import run_monitor
 from resalegap.streaming.offers import maintain_current_offers
@@ -81,3 +82,21 @@ def test_streaming_picks_and_ingest_equal_batch(spark, data_root):
     ingested = jobs.export_rows_stream(spark, root)
     clean = jobs.clean_export(spark, root).select(*ingested.columns)
     assert multiset(ingested.collect()) == multiset(clean.collect())
+
+
+def test_production_monitor_entry(spark, data_root):
+    src = read_table(spark, os.path.join(data_root, "sf0.001"), "price_observations")
+    landing, run = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for part, path in _chunks(src, 2, landing):
+        _land(part, os.path.join(os.path.dirname(path), "price_observations.parquet")
+              if path.endswith("0000.parquet") else path)
+    # A short interval lets the query see that no further data has landed.
+    settings = RunSettings(monitor_interval="1 second")
+    query = jobs.start_price_monitor(spark, landing, f"{run}/out", f"{run}/cp", settings)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{run}/out/states").drop("batch")
+    expected = change_history(src)
+    assert multiset(got.select(*expected.columns).collect()) == multiset(expected.collect())
