@@ -24,11 +24,13 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a SparkContext (Spark Connect) only have the setting
+            base = None
     if not base:
         base = tempfile.mkdtemp(prefix="resalegap-")
         spark.conf.set(CHECKPOINT_CONF, base)
-        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 

@@ -64,7 +64,9 @@ def spread(df: DataFrame) -> DataFrame:
     in many splits, and then nothing changes.  Filters and column pruning
     still reach the scan, since Catalyst pushes them through a repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
