@@ -83,4 +83,5 @@ def alert_message(brand: Column, style_id: Column, size_kr: Column,
         F.when(stock_changed, F.concat(F.lit(STOCK_LABEL + " "), _yes_no(old_stock), F.lit(ARROW),
                                        _yes_no(new_stock))),
     )
-    return F.concat(brand, F.lit(" "), style_id, F.lit(" ("), size_kr, F.lit(") | "), F.array_join(parts, " | "))
+    subject = F.concat_ws(" ", brand, style_id, F.concat(F.lit("("), size_kr, F.lit(")")))
+    return F.concat(subject, F.lit(" | "), F.array_join(parts, " | "))

@@ -18,7 +18,7 @@ def div_round(numer: Column, denom: Column) -> Column:
     d = denom.cast("bigint")
     num = F.abs(n) * 2 + F.abs(d)
     den = F.abs(d) * 2
-    q = ((num - num % den) / den).cast("bigint")
+    q = F.call_function("div", num, den)
     return F.when(d != 0, q * (F.signum(n) * F.signum(d)).cast("bigint"))
 
 

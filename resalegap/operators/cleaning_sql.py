@@ -210,8 +210,12 @@ WHERE prev_load_date IS NOT NULL
 
 LOAD_STATUS_SQL = f"""
 WITH {CURRENT},
-skus AS (SELECT file_name, count(*) AS n FROM var GROUP BY file_name),
-spus AS (SELECT file_name, count(*) AS n FROM prod GROUP BY file_name)
+refused AS (
+  SELECT file_name FROM ({CLEAN_ROWS}) GROUP BY file_name
+  HAVING count(*) <> count(DISTINCT sku_id) OR count(*) <> count(spu_id)
+),
+skus AS (SELECT file_name, count(*) AS n FROM var WHERE file_name NOT IN (SELECT file_name FROM refused) GROUP BY file_name),
+spus AS (SELECT file_name, count(*) AS n FROM prod WHERE file_name NOT IN (SELECT file_name FROM refused) GROUP BY file_name)
 SELECT f.path, f.file_name, coalesce(skus.n, 0) AS sku_count, coalesce(spus.n, 0) AS spu_count,
        coalesce(skus.n, 0) > 0 AS loaded
 FROM export_files f LEFT JOIN skus ON f.file_name = skus.file_name LEFT JOIN spus ON f.file_name = spus.file_name

@@ -57,7 +57,11 @@ names AS (
   WHERE regexp_full_match(file_name, 'Export item search results\\d{{8}}\\.xlsx')
 ),
 expected AS (SELECT file_name, count(*) AS n FROM ({CLEAN_ROWS}) GROUP BY file_name),
-loaded AS (SELECT file_name, count(*) AS n FROM var GROUP BY file_name),
+refused AS (
+  SELECT file_name FROM ({CLEAN_ROWS}) GROUP BY file_name
+  HAVING count(*) <> count(DISTINCT sku_id) OR count(*) <> count(spu_id)
+),
+loaded AS (SELECT file_name, count(*) AS n FROM var WHERE file_name NOT IN (SELECT file_name FROM refused) GROUP BY file_name),
 rows AS (
   SELECT names.file_name, coalesce(expected.n, 0) AS expected, coalesce(loaded.n, 0) AS loaded
   FROM names LEFT JOIN expected ON names.file_name = expected.file_name

@@ -189,32 +189,35 @@ class CatalogStore:
             [(version, wb.file_name, wb.load_date, now)], COMMIT_SCHEMA
         ).write.mode("append").parquet(self._commits_path())
 
-    def load(self, clean: DataFrame, workbooks: list[Workbook], skip_failed: bool) -> list[Workbook]:
+    def load(self, clean: DataFrame, workbooks: list[Workbook], skip_failed: bool,
+             reload: bool = False) -> list[Workbook]:
         """Load workbooks in the given order; returns those that were loaded.
 
         A workbook dated on or before the last published load has been done
-        already, so a stopped replay resumes after its last completed date.
+        already, so a stopped replay resumes after its last completed date;
+        with ``reload`` true, one of the last load's date is loaded again and
+        history gains only the keys it lacks.
         With ``skip_failed`` false, a failing workbook raises ``LoadFailed``
         before anything is published.
 
-        The workbooks' clean rows are written once to a staging folder of
-        this load; validation, history and the new version all read that
-        table, so the raw rows are parsed once and later stages start from
-        a short lineage.
+        Keys are validated before anything is written.  The clean rows are
+        then written once to a staging folder of this load, which history and
+        the new version read, so later stages start from a short lineage.
         """
         head = self.head()
-        todo = [w for w in workbooks if head is None or w.load_date > head.load_date]
+        todo = [w for w in workbooks if head is None or w.load_date > head.load_date
+                or reload and w.load_date == head.load_date]
         if not todo:
             return []
-        stage = f"{self.root}/staging/{uuid.uuid4().hex}"
-        clean.filter(F.col("file_name").isin([w.file_name for w in todo])).write.parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        bad = {r.file_name for r in key_violations(staged).select("file_name").distinct().collect()}
+        bad = failed_files(clean, [w.file_name for w in todo])
         if bad and not skip_failed:
             raise LoadFailed(f"key validation failed for {sorted(bad)}")
         done = [w for w in todo if w.file_name not in bad]
         if not done:
             return []
+        stage = f"{self.root}/staging/{uuid.uuid4().hex}"
+        clean.filter(F.col("file_name").isin([w.file_name for w in done])).write.parquet(stage)
+        staged = self.spark.read.parquet(stage)
 
         # Each successful load archives the catalogue that was current before
         # it: the stored head for the first, the previous workbook for the rest.

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from resalegap.operators.cleaning import clean_export
 from resalegap.operators.offers import current_offers
-from resalegap.plans.catalog import catalog_of, clean_of_file
+from resalegap.plans.catalog import catalog_of, clean_of_file, key_violations
 from resalegap.session import use_utc
 from resalegap.settings import RunSettings
 from resalegap.sources.exports import latest_export_file
-from resalegap.sources.tables import Tables, spread
+from resalegap.sources.tables import Tables
 
 
 class RunContext:
@@ -33,8 +33,8 @@ class RunContext:
 
     @cached_property
     def export_rows(self) -> DataFrame:
-        """Raw workbook rows, spread over the session's cores when landed as few files."""
-        return spread(self.tables.export_rows)
+        """Raw workbook rows."""
+        return self.tables.export_rows
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -58,6 +58,13 @@ class RunContext:
         """Current (products, variants): the newest workbook's catalogue."""
         return catalog_of(self.latest_clean)
 
+    @cached_property
+    def loaded_catalog(self) -> tuple[DataFrame, DataFrame]:
+        """What the daily load publishes: the current catalogue, or no rows if key validation refuses it."""
+        refused = key_violations(self.latest_clean).select("file_name").distinct()
+        products, variants = self.catalog
+        return products.join(refused, "file_name", "left_anti"), variants.join(refused, "file_name", "left_anti")
+
     @property
     def products(self) -> DataFrame:
         return self.catalog[0]

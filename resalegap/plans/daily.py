@@ -19,7 +19,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resalegap.operators.matching import listing_matches, lookup_outcomes, lookup_worklist, search_cards
+from resalegap.operators.matching import latest_pages, listing_matches, lookup_outcomes, lookup_worklist, search_cards
 from resalegap.operators.matching import size_availability
 from resalegap.operators.offers import current_offers
 from resalegap.operators.picks import pick_opportunities, stamp_picks
@@ -54,7 +54,7 @@ def daily_run(ctx: RunContext, run_root: str) -> DataFrame:
         if needs_load:
             books = [w for w in loadable_workbooks(t.export_files, t.export_rows)
                      if w.file_name == ctx.latest.file_name]
-            store.load(ctx.clean, books, skip_failed=False)
+            store.load(ctx.clean, books, skip_failed=False, reload=True)
     except LoadFailed:
         log.exception("daily load failed; picks and report are skipped")
         return spark.createDataFrame([], record_schema(spark))
@@ -65,7 +65,7 @@ def daily_run(ctx: RunContext, run_root: str) -> DataFrame:
     log_root = f"{run_root}/offer-log"
     worklist = lookup_worklist(products, variants, t.offer_log, ctx.business_date, s.category,
                                s.min_sales, s.cn_lowest_min)
-    pages = t.search_pages
+    pages = latest_pages(worklist, t.search_pages)
     matches = listing_matches(worklist, pages, search_cards(pages), s.max_cards)
     append_lookups(lookup_outcomes(matches, size_availability(t.product_responses)), log_root)
     logged = read_parquet_if_exists(spark, log_root)

@@ -229,14 +229,14 @@ def load_status(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: current variants and products that came from it."""
 
     ctx = _ctx(spark, root)
-    return quality.load_status(ctx.tables.export_files, ctx.products, ctx.variants)
+    return quality.load_status(ctx.tables.export_files, *ctx.loaded_catalog)
 
 
 def load_reconciliation(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
     """Expected against loaded rows per workbook, and whether to reload."""
 
     ctx = _ctx(spark, root, settings)
-    st = quality.load_status(ctx.tables.export_files, ctx.products, ctx.variants)
+    st = quality.load_status(ctx.tables.export_files, *ctx.loaded_catalog)
     return quality.reconcile_load(ctx.tables.export_files, ctx.clean, st,
                           ctx.settings.max_diff, ctx.settings.max_pct)
 
@@ -359,13 +359,13 @@ def priced_lookup_worklist(spark: SparkSession, root: str, settings: RunSettings
 def search_cards(spark: SparkSession, root: str) -> DataFrame:
     """Product cards of every saved search page, in page order."""
 
-    return matching.search_cards(tables.spread(_ctx(spark, root).tables.search_pages))
+    return matching.search_cards(_ctx(spark, root).tables.search_pages)
 
 
 def _matches(ctx: RunContext) -> DataFrame:
-
-    pages = tables.spread(ctx.tables.search_pages)
-    return matching.listing_matches(_worklist(ctx), pages, matching.search_cards(pages), ctx.settings.max_cards)
+    worklist = _worklist(ctx)
+    pages = matching.latest_pages(worklist, ctx.tables.search_pages)
+    return matching.listing_matches(worklist, pages, matching.search_cards(pages), ctx.settings.max_cards)
 
 
 def listing_matches(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
@@ -376,19 +376,18 @@ def listing_matches(spark: SparkSession, root: str, settings: RunSettings | None
 def selected_responses(spark: SparkSession, root: str) -> DataFrame:
     """The options and inventory responses the size lookup uses, per listing."""
 
-    return matching.selected_responses(tables.spread(_ctx(spark, root).tables.product_responses))
+    return matching.selected_responses(_ctx(spark, root).tables.product_responses)
 
 
 def size_availability(spark: SparkSession, root: str) -> DataFrame:
     """Each listing's ordered sizes with per-size stock."""
 
-    return matching.size_availability(tables.spread(_ctx(spark, root).tables.product_responses))
+    return matching.size_availability(_ctx(spark, root).tables.product_responses)
 
 
 def _outcomes(ctx: RunContext, matches: DataFrame) -> DataFrame:
-
-    availability = matching.size_availability(tables.spread(ctx.tables.product_responses))
-    return matching.lookup_outcomes(matches, availability)
+    responses = ctx.tables.product_responses.join(matches.select("goods_no").distinct(), "goods_no", "left_semi")
+    return matching.lookup_outcomes(matches, matching.size_availability(responses))
 
 
 def offer_lookup_run(spark: SparkSession, root: str, settings: RunSettings | None = None,

@@ -20,8 +20,7 @@ ITEM_COLUMNS = ["crawl_id", "brand", "page_num", "item_pos", "spu_id", "item"]
 def flatten_catalog_pages(pages: DataFrame, page_size: int = PAGE_SIZE,
                           max_pages: int | None = None) -> DataFrame:
     keys = ["crawl_id", "brand"]
-    unique = pages.dropDuplicates(["crawl_id", "brand", "page_num", "body"])
-    parsed = unique.withColumn("doc", F.try_parse_json("body")).filter(F.col("doc").isNotNull())
+    parsed = pages.withColumn("doc", F.try_parse_json("body")).filter(F.col("doc").isNotNull())
     total = F.try_variant_get("doc", "$.data.total", "bigint")
     usable = parsed.filter((F.col("page_num") != 1) | total.isNotNull())
     chosen = usable.groupBy(*keys, "page_num").agg(F.min_by("body", "fetched_at").alias("body"))

@@ -51,22 +51,8 @@ def read_stream(spark: SparkSession, folder: str, name: str, glob: str | None =
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Stream a landed table file ``<root>/<name>.parquet``."""
-    return read_stream(spark, root, name, glob=f"{name}.parquet")
+    """Stream a landed table ``<root>/<name>.parquet``, be it one file or a folder of part files.
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
-
-    A table landed as one unsplittable file is read by a single task; the
-    per-row parsing after it then runs on one core.  Repartitioning such a
-    scan round-robin lets every core share that work.  Large tables arrive
-    in many splits, and then nothing changes.  Filters and column pruning
-    still reach the scan, since Catalyst pushes them through a repartition.
+    A stream's path must be a folder or a pattern; the bracket makes a pattern that only this name matches.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return spark.readStream.schema(TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parque[t]")
