@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MARK = "\x1f"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 SLICE_BYTES = 8 << 20
 
 
