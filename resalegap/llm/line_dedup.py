@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -11,56 +12,62 @@ from resalegap.llm.components import connected_components
 from resalegap.session import new_run_dir
 
 RADIUS = 2
-BLOCK_BITS = 16
-COUNTERS = 16
+BLOCKS = ((0, 16), (16, 32), (32, 48), (48, 63))
+COUNTERS = 21
+MOST_WORDS = 1 << 20
 
 
 def normal_form(line: Column) -> Column:
     """Lower case, digits as 0, anything but letters and digits as one space."""
-    return F.btrim(F.regexp_replace(F.translate(F.lower(line), "123456789", "000000000"), r"[^\p{L}\p{N}]+", " "))
+    low = F.lower(line)
+    zeros = F.when(line.rlike("[1-9]"), F.translate(low, "123456789", "000000000")).otherwise(low)
+    return F.btrim(F.regexp_replace(zeros, r"[^\p{L}\p{N}]+", " "))
 
 
-def bit_counts(normal: Column) -> Column:
-    """How many of a line's distinct words set each of the 64 hash bits, and how many words there are.
+def marked_lines(texts: DataFrame) -> DataFrame:
+    """doc_id, pos, line and mark, the 63-bit SimHash of the line's distinct words: a bit is 1 if over half set it.
 
-    Sixteen longs hold four 16-bit counters each, so a word adds to four counters at a time.  The counts
-    are exact up to 65,535 distinct words a line.
+    21 sums hold three 21-bit counters each; adding the same number to all counters turns the top bit of those
+    above half on.  A line of over a million distinct words, more than they can count, is one word, so that it
+    equals only its copies.  texts: doc_id, pos, line, normal.
     """
-    lanes = 0x0001000100010001
-    words = F.array_distinct(F.split(normal, " "))
-    zero = F.struct(*[F.lit(0).cast("long").alias(f"c{i}") for i in range(COUNTERS)])
-    sums = F.aggregate(
-        F.transform(words, lambda w: F.xxhash64(w)), zero,
-        lambda s, h: F.struct(*[
-            (s[f"c{i}"] + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(lanes))).alias(f"c{i}") for i in range(COUNTERS)
-        ]),
-        lambda s: F.array(*[s[f"c{i}"] for i in range(COUNTERS)]),
-    )
-    return F.struct(sums.alias("sums"), F.size(words).alias("n"))
-
-
-def simhash(counted: Column) -> Column:
-    """The 64-bit SimHash: a bit is 1 if over half of the words set it."""
-    total = F.lit(0).cast("long")
-    for i in range(COUNTERS):
-        for lane in range(4):
-            count = F.shiftrightunsigned(counted["sums"][i], 16 * lane).bitwiseAND(F.lit(0xFFFF))
-            place = 1 << (i + 16 * lane)
-            total = total.bitwiseOR(F.when(2 * count > counted["n"], F.lit(place - (1 << 64) if place >> 63 else place)).otherwise(F.lit(0)))
-    return total
-
-
-def similar_lines(lines: DataFrame, texts: DataFrame, least_similarity: float) -> DataFrame:
+    words = F.array_distinct(F.split("normal", " "))
+    counted = F.when(F.size(words) < MOST_WORDS, words).otherwise(F.array("normal"))
+    hashes = texts.select("doc_id", "pos", "line", F.explode(counted).alias("word")).withColumn("word", F.xxhash64("word"))
+    lanes = F.lit(1 | 1 << COUNTERS | 1 << 2 * COUNTERS)
+    sums = [F.sum(F.shiftrightunsigned("word", i).bitwiseAND(lanes)).alias(f"c{i}") for i in range(COUNTERS)]
+    below = (MOST_WORDS - 1 - F.floor(F.col("n") / 2)) * lanes
+    above = [F.shiftrightunsigned(F.col(f"c{i}") + F.col("below"), COUNTERS - 1).bitwiseAND(lanes) for i in range(COUNTERS)]
+    mark = reduce(Column.bitwiseOR, [F.shiftleft(bits, i) for i, bits in enumerate(above)])
+    counts = hashes.groupBy("doc_id", "pos", "line").agg(F.count("*").alias("n"), *sums).withColumn("below", below)
+    return counts.select("doc_id", "pos", "line", mark.alias("mark"))
+
+
+def within(a: str, b: str, allowed: str) -> Column:
+    """Whether two strings are at most `allowed` edits apart; small distances are tried first, as they cost less."""
+    steps = [f"levenshtein({a}, {b}, cast({allowed} div {part} as int)) >= 0" for part in (8, 4, 2, 1)]
+    return F.expr(" or ".join(steps))
+
+
+def texts_of_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """line and its normal form, read again at the line's first place only.  lines: line, first (doc_id, pos)."""
+    wanted = lines.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("line", "first.pos")).alias("wanted"))
+    found = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").withColumn("lines", F.split("text", "\n"))
+    cut = F.transform("wanted", lambda w: F.struct(w["line"].alias("line"), F.get("lines", w["pos"]).alias("raw")))
+    normal = found.select(F.inline(cut)).select("line", normal_form(F.col("raw")).alias("normal"))
+    return normal.where(F.xxhash64("normal") == F.col("line")).groupBy("line").agg(F.min("normal").alias("normal"))
+
+
+def similar_lines(docs: DataFrame, lines: DataFrame, least_similarity: float) -> DataFrame:
     """Links (a, b) of distinct lines whose SimHashes differ in two bits or fewer and whose edit similarity suffices.
 
-    Two of the four 16-bit blocks of such a pair are equal, so lines meet on each pair of blocks.  The join
-    yields only pairs within the radius.  lines: line, mark; texts: line, normal.
+    Two of the four blocks of such a pair are equal, so lines meet on each pair of blocks.  The join yields only
+    pairs within the radius.  lines: line, mark, first.
     """
     keys = []
-    for k, blocks in enumerate(combinations(range(4), 2)):
-        mask = sum(0xFFFF << (BLOCK_BITS * b) for b in blocks)
-        part = F.col("mark").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))
-        keys.append(F.struct(F.lit(k).alias("t"), part.alias("k")))
+    for k, blocks in enumerate(combinations(BLOCKS, 2)):
+        mask = sum((1 << stop) - (1 << start) for start, stop in blocks)
+        keys.append(F.struct(F.lit(k).alias("t"), F.col("mark").bitwiseAND(F.lit(mask)).alias("k")))
     filed = lines.select("line", "mark", F.explode(F.array(*keys)).alias("key"))
     other = filed.select(F.col("line").alias("b"), F.col("mark").alias("mark_b"), "key")
     near = filed.join(other, "key").where(
@@ -70,12 +77,12 @@ def similar_lines(lines: DataFrame, texts: DataFrame, least_similarity: float) -
     near.write.parquet(path)
     near = lines.sparkSession.read.parquet(path)
     wanted = near.select(F.col("a").alias("line")).union(near.select("b")).distinct()
-    words = texts.join(wanted, "line", "left_semi").groupBy("line").agg(F.min("normal").alias("normal"))
+    words = texts_of_lines(docs, lines.join(wanted, "line", "left_semi"))
     pairs = near.join(words.toDF("a", "text_a"), "a").join(words.toDF("b", "text_b"), "b")
     longest = F.greatest(F.length("text_a"), F.length("text_b"))
-    allowed = F.floor(longest * (1 - least_similarity) + 1e-9)
-    close = (F.abs(F.length("text_a") - F.length("text_b")) <= allowed) & (F.levenshtein("text_a", "text_b") <= allowed)
-    return pairs.where(close).select("a", "b")
+    pairs = pairs.withColumn("allowed", F.floor(longest * (1 - least_similarity) + 1e-9))
+    alike = F.abs(F.length("text_a") - F.length("text_b")) <= F.col("allowed")
+    return pairs.where(alike & within("text_a", "text_b", "allowed")).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
@@ -87,16 +94,15 @@ def repeated_lines(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     spark = docs.sparkSession
     texts = (
         docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
-        .select("doc_id", "pos", normal_form(F.col("raw")).alias("normal")).where("normal <> ''")
-        .withColumn("line", F.xxhash64("normal"))
+        .where(F.col("raw").rlike(r"[\p{L}\p{N}]"))
+        .select("doc_id", "pos", normal_form(F.col("raw")).alias("normal")).withColumn("line", F.xxhash64("normal"))
     )
     path = new_run_dir(spark, "lines")
-    counted = texts.select("doc_id", "pos", "line", bit_counts(F.col("normal")).alias("counted"))
-    counted.select("doc_id", "pos", "line", simhash(F.col("counted")).alias("mark")).write.parquet(path)
+    marked_lines(texts).write.parquet(path)
     places = spark.read.parquet(path)
     first = F.min(F.struct("doc_id", "pos")).alias("first")
     lines = places.groupBy("line").agg(F.min("mark").alias("mark"), first, F.count("*").alias("n"))
-    groups = connected_components(similar_lines(lines.select("line", "mark"), texts.select("line", "normal"), least_similarity))
+    groups = connected_components(similar_lines(docs, lines, least_similarity))
     named = lines.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("component", F.coalesce("component", "line"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("total")).where("total > 1")
     repeated = named.join(kept, "component").select("line", "kept")
