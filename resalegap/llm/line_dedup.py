@@ -58,12 +58,31 @@ def texts_of_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return normal.where(F.xxhash64("normal") == F.col("line")).groupBy("line").agg(F.min("normal").alias("normal"))
 
 
+def verified(pairs: DataFrame, words: DataFrame, least_similarity: float) -> DataFrame:
+    """The pairs (a, b) of lines whose edit similarity suffices.  words: line, normal."""
+    texts = pairs.join(words.toDF("a", "text_a"), "a").join(words.toDF("b", "text_b"), "b")
+    longest = F.greatest(F.length("text_a"), F.length("text_b"))
+    texts = texts.withColumn("allowed", F.floor(longest * (1 - least_similarity) + 1e-9))
+    alike = F.abs(F.length("text_a") - F.length("text_b")) <= F.col("allowed")
+    return texts.where(alike & within("text_a", "text_b", "allowed")).select("a", "b")
+
+
 def similar_lines(docs: DataFrame, lines: DataFrame, least_similarity: float) -> DataFrame:
-    """Links (a, b) of distinct lines whose SimHashes differ in two bits or fewer and whose edit similarity suffices.
+    """Links (a, b) that connect all distinct lines whose SimHashes differ in two bits or fewer and whose edit
+    similarity suffices.
 
     Two of the four blocks of such a pair are equal, so lines meet on each pair of blocks.  The join yields only
-    pairs within the radius.  lines: line, mark, first.
+    pairs within the radius.  Each line is first compared with one neighbour; of the other pairs only those that
+    these links leave apart are compared, so a large group of similar lines costs about one comparison a line.
+    lines: line, mark, first.
     """
+    spark = lines.sparkSession
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        path = new_run_dir(spark, name)
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
     keys = []
     for k, blocks in enumerate(combinations(BLOCKS, 2)):
         mask = sum((1 << stop) - (1 << start) for start, stop in blocks)
@@ -73,16 +92,18 @@ def similar_lines(docs: DataFrame, lines: DataFrame, least_similarity: float) ->
     near = filed.join(other, "key").where(
         (F.col("line") < F.col("b")) & (F.bit_count(F.col("mark").bitwiseXOR(F.col("mark_b"))) <= RADIUS)
     ).select(F.col("line").alias("a"), "b").distinct()
-    path = new_run_dir(lines.sparkSession, "line-pairs")
-    near.write.parquet(path)
-    near = lines.sparkSession.read.parquet(path)
+    near = stored(near, "line-pairs")
     wanted = near.select(F.col("a").alias("line")).union(near.select("b")).distinct()
-    words = texts_of_lines(docs, lines.join(wanted, "line", "left_semi"))
-    pairs = near.join(words.toDF("a", "text_a"), "a").join(words.toDF("b", "text_b"), "b")
-    longest = F.greatest(F.length("text_a"), F.length("text_b"))
-    pairs = pairs.withColumn("allowed", F.floor(longest * (1 - least_similarity) + 1e-9))
-    alike = F.abs(F.length("text_a") - F.length("text_b")) <= F.col("allowed")
-    return pairs.where(alike & within("text_a", "text_b", "allowed")).select("a", "b")
+    words = stored(texts_of_lines(docs, lines.join(wanted, "line", "left_semi")), "line-texts")
+    nearest = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = stored(verified(nearest, words, least_similarity), "line-links")
+    groups = connected_components(links)
+    apart = (
+        near.join(nearest, ["a", "b"], "left_anti")
+        .join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+    )
+    return links.union(verified(apart, words, least_similarity))
 
 
 def repeated_lines(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
