@@ -45,7 +45,7 @@ def marked_lines(texts: DataFrame) -> DataFrame:
 
 def within(a: str, b: str, allowed: str) -> Column:
     """Whether two strings are at most `allowed` edits apart; small distances are tried first, as they cost less."""
-    steps = [f"levenshtein({a}, {b}, cast({allowed} div {part} as int)) >= 0" for part in (8, 4, 2, 1)]
+    steps = [f"levenshtein({a}, {b}, cast({allowed} div {part} as int)) >= 0" for part in (512, 64, 16, 4, 2, 1)]
     return F.expr(" or ".join(steps))
 
 
@@ -59,22 +59,30 @@ def texts_of_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, words: DataFrame, least_similarity: float) -> DataFrame:
-    """The pairs (a, b) of lines whose edit similarity suffices.  words: line, normal."""
-    texts = pairs.join(words.toDF("a", "text_a"), "a").join(words.toDF("b", "text_b"), "b")
+    """The `pairs` (a, b, ...) of lines whose edit similarity suffices.  words: line, normal.
+
+    Pairs are few bytes but much work, so they are dealt to all tasks whatever their size.
+    """
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = pairs.repartition(tasks, "a", "b").join(words.toDF("a", "text_a"), "a").join(words.toDF("b", "text_b"), "b")
     longest = F.greatest(F.length("text_a"), F.length("text_b"))
     texts = texts.withColumn("allowed", F.floor(longest * (1 - least_similarity) + 1e-9))
     alike = F.abs(F.length("text_a") - F.length("text_b")) <= F.col("allowed")
-    return texts.where(alike & within("text_a", "text_b", "allowed")).select("a", "b")
+    return texts.where(alike & within("text_a", "text_b", "allowed")).select(pairs.columns)
+
+
+def near(a: Column, b: Column) -> Column:
+    return F.bit_count(a.bitwiseXOR(b)) <= RADIUS
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame, least_similarity: float) -> DataFrame:
-    """Links (a, b) that connect all distinct lines whose SimHashes differ in two bits or fewer and whose edit
-    similarity suffices.
+    """line and component, for lines that share a block key with another: the groups that links between lines form.
 
-    Two of the four blocks of such a pair are equal, so lines meet on each pair of blocks.  The join yields only
-    pairs within the radius.  Each line is first compared with one neighbour; of the other pairs only those that
-    these links leave apart are compared, so a large group of similar lines costs about one comparison a line.
-    lines: line, mark, first.
+    Two distinct lines are linked if their SimHashes differ in two bits or fewer and their edit similarity suffices.
+    Two of the four blocks of such a pair are equal, so lines are filed under each pair of blocks.  Each line is first
+    compared with the first and the last line of its files.  These links form groups, and only pairs that the groups
+    leave apart are joined and compared after that.  A file of one group is done, so a large group of similar lines
+    costs a few comparisons a line and never yields its pairs.  lines: line, mark, first.
     """
     spark = lines.sparkSession
 
@@ -88,22 +96,36 @@ def similar_lines(docs: DataFrame, lines: DataFrame, least_similarity: float) ->
         mask = sum((1 << stop) - (1 << start) for start, stop in blocks)
         keys.append(F.struct(F.lit(k).alias("t"), F.col("mark").bitwiseAND(F.lit(mask)).alias("k")))
     filed = lines.select("line", "mark", F.explode(F.array(*keys)).alias("key"))
-    other = filed.select(F.col("line").alias("b"), F.col("mark").alias("mark_b"), "key")
-    near = filed.join(other, "key").where(
-        (F.col("line") < F.col("b")) & (F.bit_count(F.col("mark").bitwiseXOR(F.col("mark_b"))) <= RADIUS)
-    ).select(F.col("line").alias("a"), "b").distinct()
-    near = stored(near, "line-pairs")
-    wanted = near.select(F.col("a").alias("line")).union(near.select("b")).distinct()
+    entry = F.struct("line", "mark")
+    ends = filed.groupBy("key").agg(F.min(entry).alias("low"), F.max(entry).alias("high")).where("low.line <> high.line")
+    shared = stored(filed.join(stored(ends, "line-file-ends"), "key"), "line-files")
+    wanted = shared.select("line").distinct()
     words = stored(texts_of_lines(docs, lines.join(wanted, "line", "left_semi")), "line-texts")
-    nearest = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stored(verified(nearest, words, least_similarity), "line-links")
-    groups = connected_components(links)
-    apart = (
-        near.join(nearest, ["a", "b"], "left_anti")
-        .join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
-        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+
+    first_pairs = shared.select("line", "mark", F.explode(F.array("low", "high")).alias("end")).where(
+        (F.col("line") != F.col("end.line")) & near(F.col("mark"), F.col("end.mark"))
+    ).select(F.least("line", "end.line").alias("a"), F.greatest("line", "end.line").alias("b")).distinct()
+    groups = connected_components(verified(first_pairs, words, least_similarity)).withColumnRenamed("node", "line")
+    members = stored(
+        shared.select("key", "line", "mark").join(groups, "line", "left").withColumn("component", F.coalesce("component", "line")),
+        "line-groups",
+    )
+
+    mixed = members.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main <> last")
+    open_files = members.join(mixed.select("key", "main"), "key")
+    others = open_files.select("key", "main", *[F.col(c).alias(f"{c}_b") for c in ("line", "mark", "component")])
+    apart = open_files.drop("main").join(others.where("component_b <> main"), "key").where(
+        (F.col("component") != F.col("component_b")) & near(F.col("mark"), F.col("mark_b"))
+        & ((F.col("component") == F.col("main")) | (F.col("line") < F.col("line_b")))
+    ).select(
+        F.least("line", "line_b").alias("a"), F.greatest("line", "line_b").alias("b"),
+        F.least("component", "component_b").alias("group_a"), F.greatest("component", "component_b").alias("group_b"),
+    ).distinct()
+    joined = verified(apart, words, least_similarity).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    merged = connected_components(joined).toDF("component", "merged")
+    return members.select("line", "component").distinct().join(merged, "component", "left").select(
+        "line", F.coalesce("merged", "component").alias("component")
     )
-    return links.union(verified(apart, words, least_similarity))
 
 
 def repeated_lines(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
@@ -122,9 +144,11 @@ def repeated_lines(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     marked_lines(texts).write.parquet(path)
     places = spark.read.parquet(path)
     first = F.min(F.struct("doc_id", "pos")).alias("first")
-    lines = places.groupBy("line").agg(F.min("mark").alias("mark"), first, F.count("*").alias("n"))
-    groups = connected_components(similar_lines(docs, lines, least_similarity))
-    named = lines.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("component", F.coalesce("component", "line"))
+    path = new_run_dir(spark, "distinct-lines")
+    places.groupBy("line").agg(F.min("mark").alias("mark"), first, F.count("*").alias("n")).write.parquet(path)
+    lines = spark.read.parquet(path)
+    groups = similar_lines(docs, lines, least_similarity)
+    named = lines.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("total")).where("total > 1")
     repeated = named.join(kept, "component").select("line", "kept")
     return (
