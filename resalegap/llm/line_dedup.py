@@ -96,13 +96,16 @@ def similar_lines(docs: DataFrame, lines: DataFrame, least_similarity: float) ->
         mask = sum((1 << stop) - (1 << start) for start, stop in blocks)
         keys.append(F.struct(F.lit(k).alias("t"), F.col("mark").bitwiseAND(F.lit(mask)).alias("k")))
     filed = lines.select("line", "mark", F.explode(F.array(*keys)).alias("key"))
-    entry = F.struct("line", "mark")
-    ends = filed.groupBy("key").agg(F.min(entry).alias("low"), F.max(entry).alias("high")).where("low.line <> high.line")
+    ends = filed.groupBy("key").agg(
+        F.min("line").alias("low"), F.min_by("mark", "line").alias("low_mark"),
+        F.max("line").alias("high"), F.max_by("mark", "line").alias("high_mark"),
+    ).where("low <> high")
     shared = stored(filed.join(stored(ends, "line-file-ends"), "key"), "line-files")
     wanted = shared.select("line").distinct()
     words = stored(texts_of_lines(docs, lines.join(wanted, "line", "left_semi")), "line-texts")
 
-    first_pairs = shared.select("line", "mark", F.explode(F.array("low", "high")).alias("end")).where(
+    both = F.array(*[F.struct(F.col(c).alias("line"), F.col(f"{c}_mark").alias("mark")) for c in ("low", "high")])
+    first_pairs = shared.select("line", "mark", F.explode(both).alias("end")).where(
         (F.col("line") != F.col("end.line")) & near(F.col("mark"), F.col("end.mark"))
     ).select(F.least("line", "end.line").alias("a"), F.greatest("line", "end.line").alias("b")).distinct()
     groups = connected_components(verified(first_pairs, words, least_similarity)).withColumnRenamed("node", "line")
