@@ -34,7 +34,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Packs the remaining documents into training sequences."""
+    """Packs the remaining documents into training sequences of token IDs."""
     return packing.pack_documents(docs, encoding.tokenizer_path(), end_id=2)
 
 

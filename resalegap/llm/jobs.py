@@ -72,7 +72,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    return packing.pack_documents(documents(spark, root), encoding.tokenizer_path(), end_id=2)
+    """Writes all documents as packed sequences, reads them back and returns a digest of each piece's token IDs."""
+    path = new_run_dir(spark, "sequences")
+    packing.pack_documents(documents(spark, root), encoding.tokenizer_path(), end_id=2).write.parquet(path)
+    return token_store.token_digests(spark.read.parquet(path))
 
 
 def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:

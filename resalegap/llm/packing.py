@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resalegap.llm.encoding import slices, word_encoder
 
-PIECES = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-)
+PIECES = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
+BATCH_PIECES = 1000
 
 
 class SumOfSquares:
@@ -66,7 +63,9 @@ class SumOfSquares:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096) -> DataFrame:
-    """Packs `docs` (doc_id, text) into sequences of at most `length` tokens; one row per piece.
+    """Packs `docs` (doc_id, text) into sequences of at most `length` tokens; one row per piece, with its token IDs.
+
+    A sequence is the IDs of the rows with its sequence_id, in the order of their offsets.
 
     Each task packs its own documents online, holding only its open sequences.  Full-length stretches of a
     long document become sequences of their own and its remainder is placed.  A null or empty text is the end
@@ -82,14 +81,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
             nonlocal made
             offset = 0
             for doc, start, ids, total in sequence:
-                rows.append((doc, start, len(ids), zlib.crc32(ids.astype("<u4")), total, base + made, offset))
+                rows.append((doc, start, len(ids), ids, total, base + made, offset))
                 offset += len(ids)
             made += 1
 
         def taken():
-            frame = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
+            names = [c.split()[0] for c in PIECES.split(", ")]
+            columns = dict(zip(names, zip(*rows)))
+            ends = np.cumsum([0, *columns["length"]]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.concatenate(columns["ids"]).view(np.int32))
             rows.clear()
-            return frame
+            return pa.RecordBatch.from_arrays([ids if c == "ids" else pa.array(columns[c], pa.int64()) for c in names], names=names)
 
         for batch in batches:
             for part in slices(batch):
@@ -99,15 +101,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
                         piece = ids[at : min(at + length, b)].copy()
                         if full := levels.place((doc, at - a, piece, b - a)):
                             emit(full)
-                yield taken()
+                    if len(rows) >= BATCH_PIECES:
+                        yield taken()
         for sequence in levels.rest():
             emit(sequence)
-        yield taken()
-
-    def arrow(batches):
-        import pyarrow as pa
-
-        for frame in pack(batches):
-            yield pa.RecordBatch.from_pandas(frame.astype("int64"), preserve_index=False)
+            if len(rows) >= BATCH_PIECES:
+                yield taken()
+        if rows:
+            yield taken()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(arrow, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)

@@ -66,14 +66,16 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:
-    """Replaces the IDs by the CRC-32 of their little-endian 32-bit form, to compare stores cheaply."""
+    """Replaces the column `ids` by ids_crc32, the CRC-32 of their little-endian 32-bit form, to compare token tables cheaply."""
+    names = ["ids_crc32" if c == "ids" else c for c in tokens.columns]
 
     def digest(batches):
         for batch in batches:
             ids = batch["ids"]
-            flat, at = ids.values.to_numpy(zero_copy_only=False).astype("<i4"), ids.offsets.to_numpy()
-            sums = [zlib.crc32(flat[a:b]) for a, b in zip(at[:-1], at[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], batch["n_tokens"], pa.array(sums, pa.int64())],
-                                             names=["doc_id", "start", "n_tokens", "ids_crc32"])
+            flat, at = ids.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False), ids.offsets.to_numpy()
+            sums = pa.array([zlib.crc32(flat[a:b]) for a, b in zip(at[:-1], at[1:])], pa.int64())
+            columns = [sums if name == "ids" else batch[name] for name in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return tokens.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    kinds = ["ids_crc32 long" if c == "ids" else f"`{c}` {kind}" for c, kind in tokens.dtypes]
+    return tokens.mapInArrow(digest, ", ".join(kinds))
