@@ -52,14 +52,12 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Deals all documents to 40 shards of equal row counts in uniformly random order."""
-    text = F.col("text").cast("binary")
-    rows = documents(spark, root).select(
+    """Deals all documents, texts included, to 40 shards of equal row counts in uniformly random order; returns digests."""
+    dealt = sharding.assign_shards(documents(spark, root).select("doc_id", "text"), "doc_id", 40)
+    return dealt.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32"),
-    )
-    return sharding.assign_shards(rows, "doc_id", 40).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        F.crc32(F.coalesce(F.col("text").cast("binary"), F.lit(b""))).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

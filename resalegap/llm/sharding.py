@@ -39,23 +39,26 @@ def assign_shards(rows: DataFrame, key: str, shards: int, seed: int = 0) -> Data
 
     Rows are dealt to partitions by a hash of `key`; the partitions' counts fix how many rows go from each to
     each shard; each partition is permuted and cut by these counts; each shard is permuted again, in cells of
-    bounded size.  Both permutations order by seeded hashes, so a retried task repeats its result.  An empty
-    table gives no rows; repeated and null keys are rows like any other; columns named shard or slot are replaced.
+    bounded size.  Both permutations order by seeded hashes, so a retried task repeats its result.  The hashes are
+    taken before the rows move, so that counting the cells moves no other column.  An empty table gives no rows;
+    repeated and null keys are rows like any other; columns named shard or slot are replaced.
     """
     rows = rows.drop("shard", "slot")
     parts = max(8, rows.count() // PARTITION_ROWS + 1)
     others = [c for c, kind in rows.dtypes if not kind.startswith("map")]
     mixed = lambda salt: F.xxhash64(F.lit(f"{seed}-{salt}"), *others)
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(F.lit(seed), key, mixed("part")), F.lit(parts)).cast("int"))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(F.lit(seed), key, mixed("part")), F.lit(parts)).cast("int")).withColumns(
+        {"_first": mixed("first"), "_mix": mixed("second")}
+    )
     counts = {r["_part"]: r["count"] for r in dealt.groupBy("_part").count().collect()}
     matrix = communication_matrix([counts.get(p, 0) for p in range(parts)], shards, seed)
     cuts = rows.sparkSession.createDataFrame([(p, np.cumsum(m).tolist()) for p, m in enumerate(matrix)], "_part int, _cuts array<long>")
-    place = F.row_number().over(Window.partitionBy("_part").orderBy(mixed("first"), key))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy("_first", key))
     sent = dealt.withColumn("_place", place).join(F.broadcast(cuts), "_part").withColumn(
         "shard", F.array_size(F.filter("_cuts", lambda c: c < F.col("_place")))
     )
     cells = max(8, matrix.sum(axis=0).max() // CELL_ROWS + 1)
-    sent = sent.withColumn("_mix", mixed("second")).withColumn("_cell", F.floor((F.col("_mix") / 2.0**64 + 0.5) * F.lit(int(cells))))
+    sent = sent.withColumn("_cell", F.floor((F.col("_mix") / 2.0**64 + 0.5) * F.lit(int(cells))))
     sums = sent.groupBy("shard", "_cell").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1))
     bases = sums.select("shard", "_cell", F.coalesce(before, F.lit(0)).alias("_base"))
