@@ -17,11 +17,17 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
+GPL_HEADER = (
+    "under the terms of the gnu general public license as published by the free software foundation "
+    "either version {} of the license or at your option any later version"
+)
 # Notices known by their wording: (label, template, phrases that must stand in the matched stretch).
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ["free of charge", "obtaining a copy"]),
-    ("gpl-3", "licensed under the gnu general public license version 3", ["general public license", "version 3"]),
-    ("gpl-2", "licensed under the gnu general public license version 2", ["general public license", "version 2"]),
+    ("gpl-3", "licensed under the gnu general public license version 3", ["gnu general public license", "version 3"]),
+    ("gpl-2", "licensed under the gnu general public license version 2", ["gnu general public license", "version 2"]),
+    *((f"gpl-{n}", f"licensed under the general public license version {n}", ["the general public license", f"version {n}"]) for n in (2, 3)),
+    *((f"gpl-{n}", GPL_HEADER.format(n), ["gnu general public license", f"version {n}"]) for n in (2, 3)),
     ("lgpl", "licensed under the gnu lesser general public license", ["lesser general public license"]),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", ["mozilla public license"]),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ["source and binary forms"]),
@@ -29,14 +35,24 @@ TEMPLATES = [
     ("cc-by-nc", "licensed under cc by nc 4 0", ["cc by nc"]),
     ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
 ]
-ANCHORS = 3
 LEAST_MATCH = 0.6
+SLACK = 3
 
 
 def licence_words() -> set[bytes]:
     return {w for text in [*PHRASES, *(t for _, t, _ in TEMPLATES)] for w in split_words(text)}
 
 
+def words_in_order(notice: list[bytes], stretch: list[bytes]) -> int:
+    """The length of the longest common subsequence."""
+    row = [0] * (len(stretch) + 1)
+    for word in notice:
+        corner = 0
+        for j, other in enumerate(stretch, 1):
+            corner, row[j] = row[j], corner + 1 if word == other else max(row[j], row[j - 1])
+    return row[-1]
+
+
 def document_frequencies(docs: DataFrame) -> tuple[int, dict[bytes, int]]:
     """How many documents there are, and how many hold each licence word; counted over all whole texts."""
     vocabulary = licence_words()
@@ -59,8 +75,9 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
     The rarest words of each phrase and template, by inverse document frequency over the corpus, are its index
     postings (word, position).  A document's occurrences of these words vote for the place where the notice would
-    begin; places with enough votes are compared word for word.  A phrase must stand in full.  A template must match
-    in at least 60% of its words and hold its mandatory phrases; score is the best such share, 1 for a phrase, 0 for
+    begin; places with two votes within SLACK words are compared.  So many words of a template are indexed that any
+    60% of it hold two of them.  A phrase must stand in full.  A template must match in at least 60% of its words, in
+    order, where up to SLACK words may be added or missing, and hold its mandatory phrases; score is the best such share, 1 for a phrase, 0 for
     neither.  Null and empty texts have no words; ties between rare words go to the earlier one.
     """
     total, frequency = document_frequencies(docs)
@@ -69,7 +86,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     notices += [(split_words(t), label, [split_words(p) for p in must]) for label, t, must in TEMPLATES]
     postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
     for k, (words, _, must) in enumerate(notices):
-        rarest = sorted(range(len(words)), key=lambda i: (-idf[words[i]], i))[: ANCHORS if must else 1]
+        anchors = len(words) - math.ceil(LEAST_MATCH * len(words)) + 2 if must else 1
+        rarest = sorted(range(len(words)), key=lambda i: (-idf[words[i]], i))[:anchors]
         for i in rarest:
             postings[words[i]].append((k, i))
     index = dict(postings)
@@ -88,12 +106,13 @@ def scan_licences(docs: DataFrame) -> DataFrame:
                     places.append(start)
                     base.add(label)
                     score = 1.0
-            elif n >= 2:
-                share = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice)) / len(notice)
-                stretch = words[max(0, start) : start + len(notice)]
-                if share >= LEAST_MATCH and all(holds(stretch, p) for p in must):
-                    labels.add(label)
-                    score = max(score, share)
+            elif n + sum(votes.get((k, start + d), 0) for d in range(1, SLACK + 1)) >= 2:
+                stretch = words[max(0, start - SLACK) : max(0, start + len(notice) + SLACK)]
+                if all(holds(stretch, p) for p in must):
+                    share = words_in_order(notice, stretch) / len(notice)
+                    if share >= LEAST_MATCH:
+                        labels.add(label)
+                        score = max(score, share)
         return (len(words), len(places), min(places, default=None), max(places, default=None),
                 ",".join(sorted(base)), ",".join(sorted(base | labels)), score)
 
