@@ -8,15 +8,28 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 END_MARKS = r"[.!?:;…。！？\"'”’)\]]\s*$"
-NAVIGATION = r"^\s*(?:home|menu|login|log in|sign in|sign up|next|previous|back to top|read more|share|search)\b|(?:[|»›].*){3,}"
-BOILERPLATE = r"(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie|enable javascript|subscribe to our|lorem ipsum)"
+# A menu word with at most three more words; sentences that merely start with such a word go on.
+NAVIGATION = r"^\s*(?:home|menu|login|log in|sign in|sign up|next|previous|back to top|read more|share|search)\b[^\w\s'’-]*(?:\s+\S+){0,3}\s*$"
+ITEM_LENGTH = 40
+BOILERPLATE = (
+    r"all rights reserved|terms of (?:use|service)|privacy policy|enable javascript|subscribe to our|lorem ipsum"
+    r"|(?:uses?|using|accept|accept all|enable) cookies|cookie (?:policy|settings|preferences|notice|consent)"
+)
+NOTICE_LENGTH = 160
 
 
 def line_passes(line: Column) -> Column:
-    """A line of prose: closed by punctuation, mostly words without symbols, no navigation, no boilerplate."""
+    """A line of prose: closed by punctuation, mostly words without symbols, no navigation, no boilerplate.
+
+    Navigation is a menu word with little else, or four or more short items between separators.  Boilerplate phrases
+    count in lines of a notice's length only, as a whole article can be one line.
+    """
     low = F.lower(line)
     symbols = F.length(line) - F.length(F.translate(line, "#*$%&|<>{}", ""))
-    return line.rlike(END_MARKS) & ~low.rlike(NAVIGATION) & ~low.rlike(BOILERPLATE) & (20 * symbols <= F.length(line))
+    separators = F.length(line) - F.length(F.translate(line, "|»›", ""))
+    menu = low.rlike(NAVIGATION) | ((separators >= 3) & (F.length(line) <= ITEM_LENGTH * (separators + 1)))
+    notice = (F.length(line) <= NOTICE_LENGTH) & low.rlike(BOILERPLATE)
+    return line.rlike(END_MARKS) & ~menu & ~notice & (20 * symbols <= F.length(line))
 
 
 def clean_lines(docs: DataFrame, least_share: float = 0.5) -> DataFrame:
