@@ -13,6 +13,9 @@ from resalegap.session import new_run_dir
 
 RADIUS = 2
 BLOCKS = ((0, 16), (16, 32), (32, 48), (48, 63))
+PART_RADIUS = 22
+LONG_LINE = 24
+PART_FILES = 6
 COUNTERS = 21
 MOST_WORDS = 1 << 20
 
@@ -71,15 +74,42 @@ def verified(pairs: DataFrame, words: DataFrame, least_similarity: float) -> Dat
     return texts.where(alike & within("text_a", "text_b", "allowed")).select(pairs.columns)
 
 
+def part_keys(texts: DataFrame) -> DataFrame:
+    """line and key, for files of lines that share some parts word for word.  texts: line, normal.
+
+    Half of a line's equal parts are cut from its start and half from its end, so that added words shift only the parts
+    between them and the middle.  Lines from 24 words have six parts and are filed under each two of them, from 8 words
+    four parts; shorter ones are filed under each three of four words.  A line is cut as its length and one word more
+    demand, so that lines which differ by a word share a size of parts.
+    """
+    def cut(n: Column) -> Column:
+        parts = F.when(n >= LONG_LINE, 6).otherwise(4)
+        size = F.floor(n / parts).cast("int")
+        return F.struct(parts.alias("parts"), F.when(size >= 8, size - size % 4).otherwise(size).alias("size"))
+
+    words = texts.select("line", F.split("normal", " ").alias("words")).withColumn("n", F.size("words"))
+    cuts = words.select("line", "words", "n", F.explode(F.array_distinct(F.array(cut(F.col("n")), cut(F.col("n") + 1)))).alias("cut"))
+    cuts = cuts.select("line", "words", "n", "cut.*").where("size > 0 and n > 2")
+    start = lambda i: F.when(2 * i < F.col("parts"), i * F.col("size")).otherwise(F.col("n") - (F.col("parts") - i) * F.col("size"))
+    hashes = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.xxhash64(F.slice("words", start(i) + 1, F.col("size"))))
+    chosen = lambda n, k: F.array(*[F.array(*map(F.lit, c)) for c in combinations(range(n), k)])
+    choices = F.when(F.col("parts") == 6, chosen(6, 2)).when(F.col("size") > 1, chosen(4, 2)).otherwise(chosen(4, 3))
+    hashed = cuts.select("line", "size", hashes.alias("hashes"), F.explode(choices).alias("choice"))
+    return hashed.select("line", F.struct(F.lit(PART_FILES).alias("t"), F.xxhash64(
+        "size", "choice", F.transform("choice", lambda i: F.get("hashes", i))).alias("k")).alias("key"))
+
+
 def near(a: Column, b: Column) -> Column:
-    return F.bit_count(a.bitwiseXOR(b)) <= RADIUS
+    """Whether two SimHashes are close enough for lines of one file; lines with equal parts may lie further apart."""
+    return F.bit_count(a.bitwiseXOR(b)) <= F.when(F.col("key.t") == PART_FILES, PART_RADIUS).otherwise(RADIUS)
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame, least_similarity: float) -> DataFrame:
     """line and component, for lines that share a block key with another: the groups that links between lines form.
 
-    Two distinct lines are linked if their SimHashes differ in two bits or fewer and their edit similarity suffices.
-    Two of the four blocks of such a pair are equal, so lines are filed under each pair of blocks.  Each line is first
+    Two distinct lines are linked if their edit similarity suffices and their SimHashes differ in two bits or fewer, or
+    in up to 22 if they share parts.  Two of the four blocks of a pair of the first kind are equal, so lines are filed
+    under each pair of blocks, and under their `part_keys`.  Each line is first
     compared with the first and the last line of its files.  These links form groups, and only pairs that the groups
     leave apart are joined and compared after that.  A file of one group is done, so a large group of similar lines
     costs a few comparisons a line and never yields its pairs.  lines: line, mark, first.
@@ -95,17 +125,17 @@ def similar_lines(docs: DataFrame, lines: DataFrame, least_similarity: float) ->
     for k, blocks in enumerate(combinations(BLOCKS, 2)):
         mask = sum((1 << stop) - (1 << start) for start, stop in blocks)
         keys.append(F.struct(F.lit(k).alias("t"), F.col("mark").bitwiseAND(F.lit(mask)).alias("k")))
-    filed = lines.select("line", "mark", F.explode(F.array(*keys)).alias("key"))
+    words = stored(texts_of_lines(docs, lines), "line-texts")
+    by_parts = part_keys(words).join(lines.select("line", "mark"), "line").select("line", "mark", "key")
+    filed = stored(lines.select("line", "mark", F.explode(F.array(*keys)).alias("key")).union(by_parts), "line-keys")
     ends = filed.groupBy("key").agg(
         F.min("line").alias("low"), F.min_by("mark", "line").alias("low_mark"),
         F.max("line").alias("high"), F.max_by("mark", "line").alias("high_mark"),
     ).where("low <> high")
     shared = stored(filed.join(stored(ends, "line-file-ends"), "key"), "line-files")
-    wanted = shared.select("line").distinct()
-    words = stored(texts_of_lines(docs, lines.join(wanted, "line", "left_semi")), "line-texts")
 
     both = F.array(*[F.struct(F.col(c).alias("line"), F.col(f"{c}_mark").alias("mark")) for c in ("low", "high")])
-    first_pairs = shared.select("line", "mark", F.explode(both).alias("end")).where(
+    first_pairs = shared.select("key", "line", "mark", F.explode(both).alias("end")).where(
         (F.col("line") != F.col("end.line")) & near(F.col("mark"), F.col("end.mark"))
     ).select(F.least("line", "end.line").alias("a"), F.greatest("line", "end.line").alias("b")).distinct()
     groups = connected_components(verified(first_pairs, words, least_similarity)).withColumnRenamed("node", "line")
