@@ -2,48 +2,66 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resalegap.llm.components import connected_components
-from resalegap.session import new_run_dir
+from resalegap.llm.storage import stored
 
-RADIUS = 2
-BLOCKS = ((0, 16), (16, 32), (32, 48), (48, 63))
-PART_RADIUS = 22
-LONG_LINE = 24
-PART_FILES = 6
-COUNTERS = 21
-MOST_WORDS = 1 << 20
+BLOCKS = [f"block{i}" for i in range(4)]
+VOTERS = 3
+VOTE_BITS, COUNT_BIT = 58, 60
+COMMON_LENGTH = 4
+RADIUS = 68
+SHORT_LINE, LONG_LINE = 12, 15
+CELL_LINES = 1000
+COMPARED_BY_CHARACTER = 600
 
 
-def normal_form(line: Column) -> Column:
-    """Lower case, digits as 0, anything but letters and digits as one space."""
+def normal_words(line: Column) -> Column:
+    """The line's runs of letters and digits, in lower case, with every digit as 0."""
     low = F.lower(line)
     zeros = F.when(line.rlike("[1-9]"), F.translate(low, "123456789", "000000000")).otherwise(low)
-    return F.btrim(F.regexp_replace(zeros, r"[^\p{L}\p{N}]+", " "))
+    return F.array_remove(F.split(zeros, r"[^\p{L}\p{N}]+"), "")
 
 
-def marked_lines(texts: DataFrame) -> DataFrame:
-    """doc_id, pos, line and mark, the 63-bit SimHash of the line's distinct words: a bit is 1 if over half set it.
+def sketched_lines(lines: DataFrame) -> DataFrame:
+    """doc_id, pos, line, chars, words (their number) and the four blocks of a SimHash of each line's words.
 
-    21 sums hold three 21-bit counters each; adding the same number to all counters turns the top bit of those
-    above half on.  A line of over a million distinct words, more than they can count, is one word, so that it
-    equals only its copies.  texts: doc_id, pos, line, normal.
+    Every word belongs by its hash to one of twelve classes, every three classes to a block.  In each class the word of
+    least hash votes, words of up to four letters, which most lines share, only where there is no longer one.  A bit is
+    1 if over half of the block's voters set it; the two bits above count the voters.  So a changed word disturbs two
+    blocks at most, and mostly none.  lines: doc_id, pos, line, chars and words, an array.
     """
-    words = F.array_distinct(F.split("normal", " "))
-    counted = F.when(F.size(words) < MOST_WORDS, words).otherwise(F.array("normal"))
-    hashes = texts.select("doc_id", "pos", "line", F.explode(counted).alias("word")).withColumn("word", F.xxhash64("word"))
-    lanes = F.lit(1 | 1 << COUNTERS | 1 << 2 * COUNTERS)
-    sums = [F.sum(F.shiftrightunsigned("word", i).bitwiseAND(lanes)).alias(f"c{i}") for i in range(COUNTERS)]
-    below = (MOST_WORDS - 1 - F.floor(F.col("n") / 2)) * lanes
-    above = [F.shiftrightunsigned(F.col(f"c{i}") + F.col("below"), COUNTERS - 1).bitwiseAND(lanes) for i in range(COUNTERS)]
-    mark = reduce(Column.bitwiseOR, [F.shiftleft(bits, i) for i, bits in enumerate(above)])
-    counts = hashes.groupBy("doc_id", "pos", "line").agg(F.count("*").alias("n"), *sums).withColumn("below", below)
-    return counts.select("doc_id", "pos", "line", mark.alias("mark"))
+    hashed = lines.select("doc_id", "pos", "line", "chars", F.explode("words").alias("word")).select(
+        "doc_id", "pos", "line", "chars", F.xxhash64("word").alias("hash"), (F.length("word") <= COMMON_LENGTH).alias("common"))
+    rank = F.when(F.col("common"), 1 << VOTE_BITS).otherwise(0).bitwiseOR(F.shiftrightunsigned("hash", 64 - VOTE_BITS))
+    ranked = hashed.select("doc_id", "pos", "line", "chars", F.pmod("hash", F.lit(len(BLOCKS) * VOTERS)).alias("kind"), rank.alias("rank"))
+    least = [F.min(F.when(F.col("kind") == k, F.col("rank"))).alias(f"vote{k}") for k in range(len(BLOCKS) * VOTERS)]
+    found = ranked.groupBy("doc_id", "pos", "line", "chars").agg(F.count("*").alias("words"), *least)
+
+    def block(votes: list[str]) -> Column:
+        count = sum((F.col(v).isNotNull().cast("long") for v in votes), F.lit(0))
+        a, b, c = (F.coalesce(v, F.lit(0)) for v in votes)
+        most = F.when(count == 1, a.bitwiseOR(b).bitwiseOR(c)).otherwise(a.bitwiseAND(b).bitwiseOR(b.bitwiseAND(c)).bitwiseOR(a.bitwiseAND(c)))
+        return most.bitwiseOR(F.shiftleft(count, COUNT_BIT))
+
+    blocks = [block([f"vote{VOTERS * i + k}" for k in range(VOTERS)]).alias(name) for i, name in enumerate(BLOCKS)]
+    return found.select("doc_id", "pos", "line", "chars", "words", *blocks)
+
+
+def block_keys(lines: DataFrame) -> DataFrame:
+    """line, chars and key, one row for each file that a line belongs to.
+
+    Lines from 12 words are filed under each block, lines under 15 words under each two blocks with two voters or more,
+    as one block holds too few of their words.  Lines of 12 to 14 words are filed both ways, so that they meet either kind.
+    """
+    count = lambda name: F.shiftrightunsigned(name, COUNT_BIT)
+    keys = [F.when((F.col("words") >= SHORT_LINE) & (count(b) > 0), F.xxhash64(F.lit(b), b)) for b in BLOCKS]
+    keys += [F.when((F.col("words") < LONG_LINE) & (count(a) + count(b) > 1), F.xxhash64(F.lit(a + b), a, b)) for a, b in combinations(BLOCKS, 2)]
+    return lines.select("line", "chars", F.explode(F.array(*keys)).alias("key")).where("key is not null")
 
 
 def within(a: str, b: str, allowed: str) -> Column:
@@ -53,108 +71,80 @@ def within(a: str, b: str, allowed: str) -> Column:
 
 
 def texts_of_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """line and its normal form, read again at the line's first place only.  lines: line, first (doc_id, pos)."""
-    wanted = lines.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("line", "first.pos")).alias("wanted"))
-    found = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").withColumn("lines", F.split("text", "\n"))
-    cut = F.transform("wanted", lambda w: F.struct(w["line"].alias("line"), F.get("lines", w["pos"]).alias("raw")))
-    normal = found.select(F.inline(cut)).select("line", normal_form(F.col("raw")).alias("normal"))
-    return normal.where(F.xxhash64("normal") == F.col("line")).groupBy("line").agg(F.min("normal").alias("normal"))
-
+    """The `lines` (line, first, words, blocks) with text, their normal form, read at the line's first place only.
 
-def verified(pairs: DataFrame, words: DataFrame, least_similarity: float) -> DataFrame:
-    """The `pairs` (a, b, ...) of lines whose edit similarity suffices.  words: line, normal.
-
-    Pairs are few bytes but much work, so they are dealt to all tasks whatever their size.
+    Long lines also have codes: one character for each word, taken from the word's hash.
     """
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = pairs.repartition(tasks, "a", "b").join(words.toDF("a", "text_a"), "a").join(words.toDF("b", "text_b"), "b")
-    longest = F.greatest(F.length("text_a"), F.length("text_b"))
-    texts = texts.withColumn("allowed", F.floor(longest * (1 - least_similarity) + 1e-9))
-    alike = F.abs(F.length("text_a") - F.length("text_b")) <= F.col("allowed")
-    return texts.where(alike & within("text_a", "text_b", "allowed")).select(pairs.columns)
-
-
-def part_keys(texts: DataFrame) -> DataFrame:
-    """line and key, for files of lines that share some parts word for word.  texts: line, normal.
-
-    Half of a line's equal parts are cut from its start and half from its end, so that added words shift only the parts
-    between them and the middle.  Lines from 24 words have six parts and are filed under each two of them, from 8 words
-    four parts; shorter ones are filed under each three of four words.  A line is cut as its length and one word more
-    demand, so that lines which differ by a word share a size of parts.
+    wanted = stored(lines.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("line", "first.pos", F.col("words").alias("n_words"), *BLOCKS)).alias("wanted")), "wanted-lines")
+    found = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("wanted", F.split("text", "\n").alias("lines"))
+    cut = F.transform("wanted", lambda w: F.struct(w.alias("of"), normal_words(F.get("lines", w["pos"])).alias("words")))
+    words = found.select(F.inline(cut)).where(F.xxhash64("words") == F.col("of.line"))
+    code = lambda w: F.decode(F.unhex(F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD000)) + 1), 4, "0")), "UTF-16BE")
+    length = F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + F.length(w) + 1)
+    codes = F.when(length >= COMPARED_BY_CHARACTER // 2, F.array_join(F.transform("words", code), ""))
+    return words.select("of.line", F.col("of.n_words").alias("words"), *[f"of.{b}" for b in BLOCKS],
+                        F.array_join("words", " ").alias("text"), codes.alias("codes"))
+
+
+def verified(pairs: DataFrame, texts: DataFrame, least_similarity: float) -> DataFrame:
+    """The `pairs` (a, b, ...) of lines whose edit similarity suffices.  texts: as `texts_of_lines` gives them.
+
+    Pairs whose SimHashes lie too far apart, in all blocks together, are not read further: of lines that share one block
+    by chance the others differ in half of their bits.  Up to 600 characters the edits of characters count, in longer
+    lines those of whole words, which keeps even the longest line affordable.  Pairs are few bytes but much work, so they
+    are dealt to all tasks whatever their size.
     """
-    def cut(n: Column) -> Column:
-        parts = F.when(n >= LONG_LINE, 6).otherwise(4)
-        size = F.floor(n / parts).cast("int")
-        return F.struct(parts.alias("parts"), F.when(size >= 8, size - size % 4).otherwise(size).alias("size"))
-
-    words = texts.select("line", F.split("normal", " ").alias("words")).withColumn("n", F.size("words"))
-    cuts = words.select("line", "words", "n", F.explode(F.array_distinct(F.array(cut(F.col("n")), cut(F.col("n") + 1)))).alias("cut"))
-    cuts = cuts.select("line", "words", "n", "cut.*").where("size > 0 and n > 2")
-    start = lambda i: F.when(2 * i < F.col("parts"), i * F.col("size")).otherwise(F.col("n") - (F.col("parts") - i) * F.col("size"))
-    hashes = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.xxhash64(F.slice("words", start(i) + 1, F.col("size"))))
-    chosen = lambda n, k: F.array(*[F.array(*map(F.lit, c)) for c in combinations(range(n), k)])
-    choices = F.when(F.col("parts") == 6, chosen(6, 2)).when(F.col("size") > 1, chosen(4, 2)).otherwise(chosen(4, 3))
-    hashed = cuts.select("line", "size", hashes.alias("hashes"), F.explode(choices).alias("choice"))
-    return hashed.select("line", F.struct(F.lit(PART_FILES).alias("t"), F.xxhash64(
-        "size", "choice", F.transform("choice", lambda i: F.get("hashes", i))).alias("k")).alias("key"))
-
-
-def near(a: Column, b: Column) -> Column:
-    """Whether two SimHashes are close enough for lines of one file; lines with equal parts may lie further apart."""
-    return F.bit_count(a.bitwiseXOR(b)) <= F.when(F.col("key.t") == PART_FILES, PART_RADIUS).otherwise(RADIUS)
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = [texts.select([F.col(c).alias(side if c == "line" else f"{c}_{side}") for c in texts.columns]) for side in "ab"]
+    both = pairs.repartition(tasks, "a", "b").join(sides[0], "a").join(sides[1], "b")
+    bits = sum((F.bit_count(F.col(f"{b}_a").bitwiseXOR(F.col(f"{b}_b"))) for b in BLOCKS), F.lit(0))
+    near = (F.least("words_a", "words_b") < LONG_LINE) | (bits <= RADIUS)
+    both = both.where(near & (F.least(*map(F.length, ("text_a", "text_b"))) >= least_similarity * F.greatest(*map(F.length, ("text_a", "text_b"))) - 1))
+    long = F.greatest(F.length("text_a"), F.length("text_b")) > COMPARED_BY_CHARACTER
+    both = both.select(*pairs.columns, *[F.when(long, F.col(f"codes_{side}")).otherwise(F.col(f"text_{side}")).alias(f"text_{side}") for side in "ab"])
+    allowed = F.floor(F.greatest(F.length("text_a"), F.length("text_b")) * (1 - least_similarity) + 1e-9)
+    return both.withColumn("allowed", allowed).where(within("text_a", "text_b", "allowed")).select(pairs.columns)
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame, least_similarity: float) -> DataFrame:
-    """line and component, for lines that share a block key with another: the groups that links between lines form.
-
-    Two distinct lines are linked if their edit similarity suffices and their SimHashes differ in two bits or fewer, or
-    in up to 22 if they share parts.  Two of the four blocks of a pair of the first kind are equal, so lines are filed
-    under each pair of blocks, and under their `part_keys`.  Each line is first
-    compared with the first and the last line of its files.  These links form groups, and only pairs that the groups
-    leave apart are joined and compared after that.  A file of one group is done, so a large group of similar lines
-    costs a few comparisons a line and never yields its pairs.  lines: line, mark, first.
+    """line and component, for lines that share a block with another: the groups that links between lines form.
+
+    Two distinct lines are linked if they share a file of `block_keys` and their edit similarity suffices.  Each line is
+    first compared with the first and the last line of its files.  These links form groups, and only pairs that the
+    groups leave apart are compared after that.  A file of one group is done, so a large group of similar lines costs a
+    few comparisons a line and never yields its pairs.  A file of many lines is cut into cells that are joined apart.
+    lines: line, first, chars, words and the blocks.
     """
-    spark = lines.sparkSession
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        path = new_run_dir(spark, name)
-        frame.write.parquet(path)
-        return spark.read.parquet(path)
-
-    keys = []
-    for k, blocks in enumerate(combinations(BLOCKS, 2)):
-        mask = sum((1 << stop) - (1 << start) for start, stop in blocks)
-        keys.append(F.struct(F.lit(k).alias("t"), F.col("mark").bitwiseAND(F.lit(mask)).alias("k")))
-    words = stored(texts_of_lines(docs, lines), "line-texts")
-    by_parts = part_keys(words).join(lines.select("line", "mark"), "line").select("line", "mark", "key")
-    filed = stored(lines.select("line", "mark", F.explode(F.array(*keys)).alias("key")).union(by_parts), "line-keys")
-    ends = filed.groupBy("key").agg(
-        F.min("line").alias("low"), F.min_by("mark", "line").alias("low_mark"),
-        F.max("line").alias("high"), F.max_by("mark", "line").alias("high_mark"),
-    ).where("low <> high")
-    shared = stored(filed.join(stored(ends, "line-file-ends"), "key"), "line-files")
-
-    both = F.array(*[F.struct(F.col(c).alias("line"), F.col(f"{c}_mark").alias("mark")) for c in ("low", "high")])
-    first_pairs = shared.select("key", "line", "mark", F.explode(both).alias("end")).where(
-        (F.col("line") != F.col("end.line")) & near(F.col("mark"), F.col("end.mark"))
-    ).select(F.least("line", "end.line").alias("a"), F.greatest("line", "end.line").alias("b")).distinct()
-    groups = connected_components(verified(first_pairs, words, least_similarity)).withColumnRenamed("node", "line")
+    filed = block_keys(lines)
+    ends = filed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.count("*").alias("size"))
+    shared = stored(filed.join(stored(ends.where("low <> high"), "line-files"), "key"), "shared-lines")
+    texts = stored(texts_of_lines(docs, lines.join(shared.select("line").distinct(), "line", "left_semi")), "line-texts")
+
+    first_pairs = shared.select("line", F.explode(F.array("low", "high")).alias("end")).where("line <> end").select(
+        F.least("line", "end").alias("a"), F.greatest("line", "end").alias("b")).distinct()
+    links = stored(verified(first_pairs, texts, least_similarity), "line-links")
+    groups = connected_components(links).withColumnRenamed("node", "line")
     members = stored(
-        shared.select("key", "line", "mark").join(groups, "line", "left").withColumn("component", F.coalesce("component", "line")),
+        shared.select("key", "line", "chars", "size").join(groups, "line", "left").withColumn("component", F.coalesce("component", "line")),
         "line-groups",
     )
 
     mixed = members.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main <> last")
-    open_files = members.join(mixed.select("key", "main"), "key")
-    others = open_files.select("key", "main", *[F.col(c).alias(f"{c}_b") for c in ("line", "mark", "component")])
-    apart = open_files.drop("main").join(others.where("component_b <> main"), "key").where(
-        (F.col("component") != F.col("component_b")) & near(F.col("mark"), F.col("mark_b"))
-        & ((F.col("component") == F.col("main")) | (F.col("line") < F.col("line_b")))
+    cells = F.ceil(F.col("size") / CELL_LINES).cast("int")
+    open_files = members.join(mixed.select("key", "main"), "key").withColumn("cells", cells)
+    one = open_files.withColumn("cell", F.pmod("line", "cells").cast("int"))
+    others = open_files.where("component <> main").select(
+        "key", *[F.col(c).alias(f"{c}_b") for c in ("line", "chars", "component")], F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"))
+    longest = F.greatest("chars", "chars_b")
+    apart = one.join(others, ["key", "cell"]).where(
+        (F.col("component") != F.col("component_b")) & ((F.col("component") == F.col("main")) | (F.col("line") < F.col("line_b")))
+        & (F.least("chars", "chars_b") >= longest * least_similarity - 1)
     ).select(
         F.least("line", "line_b").alias("a"), F.greatest("line", "line_b").alias("b"),
         F.least("component", "component_b").alias("group_a"), F.greatest("component", "component_b").alias("group_b"),
     ).distinct()
-    joined = verified(apart, words, least_similarity).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    joined = stored(verified(apart, texts, least_similarity).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct(), "group-links")
     merged = connected_components(joined).toDF("component", "merged")
     return members.select("line", "component").distinct().join(merged, "component", "left").select(
         "line", F.coalesce("merged", "component").alias("component")
@@ -165,28 +155,24 @@ def repeated_lines(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     """doc_id and removed: the positions (from 0) of its lines that repeat, or nearly repeat, an earlier line.
 
     Of each connected group of similar lines the occurrence with the smallest (doc_id, position) stays.  Lines
-    without a letter or digit are never removed.  Lines are told apart by a 64-bit hash of their normal form.
+    without a letter or digit are never removed.  Lines are told apart by a 64-bit hash of their words.
     """
-    spark = docs.sparkSession
-    texts = (
+    lines = (
         docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
-        .where(F.col("raw").rlike(r"[\p{L}\p{N}]"))
-        .select("doc_id", "pos", normal_form(F.col("raw")).alias("normal")).withColumn("line", F.xxhash64("normal"))
+        .select("doc_id", "pos", F.length("raw").alias("chars"), normal_words(F.col("raw")).alias("words"))
+        .withColumn("line", F.xxhash64("words"))
     )
-    path = new_run_dir(spark, "lines")
-    marked_lines(texts).write.parquet(path)
-    places = spark.read.parquet(path)
-    first = F.min(F.struct("doc_id", "pos")).alias("first")
-    path = new_run_dir(spark, "distinct-lines")
-    places.groupBy("line").agg(F.min("mark").alias("mark"), first, F.count("*").alias("n")).write.parquet(path)
-    lines = spark.read.parquet(path)
-    groups = similar_lines(docs, lines, least_similarity)
-    named = lines.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
+    places = stored(sketched_lines(lines), "lines")
+    distinct = stored(places.groupBy("line").agg(
+        F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("chars", "words", *BLOCKS)]
+    ), "distinct-lines")
+    groups = similar_lines(docs, distinct, least_similarity)
+    named = distinct.select("line", "first", "n").join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("total")).where("total > 1")
     repeated = named.join(kept, "component").select("line", "kept")
-    return (
-        places.join(repeated, "line").where(F.struct("doc_id", "pos") != F.col("kept"))
-        .groupBy("doc_id").agg(F.collect_list("pos").alias("removed"))
+    return stored(
+        places.select("doc_id", "pos", "line").join(repeated, "line").where(F.struct("doc_id", "pos") != F.col("kept"))
+        .groupBy("doc_id").agg(F.collect_list("pos").alias("removed")), "removed-lines"
     )
 
 
@@ -194,15 +180,15 @@ def remove_repeated_lines(docs: DataFrame, least_similarity: float = 0.8) -> Dat
     """`docs` with `text` freed of repeated lines; adds n_lines and n_removed.
 
     A null text stays null with 0 lines, an empty one stays empty.  A document may lose all its lines.  Columns
-    of `docs` with the names of the added ones are replaced.
+    of `docs` with the names of the added ones are replaced, all others are kept, whatever their names.
     """
-    cuts = repeated_lines(docs, least_similarity).withColumnRenamed("doc_id", "_cut_id")
-    lines = F.split("text", "\n")
-    places = F.sequence(F.lit(0), F.size("_lines") - 1)
-    left = F.array_join(F.transform(F.array_except(places, "removed"), lambda i: F.get("_lines", i)), "\n")
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return docs.select(columns).join(cuts, F.col("doc_id") == F.col("_cut_id"), "left").withColumn("_lines", lines).select(
-        *[F.when(F.col("removed").isNull(), F.col("text")).otherwise(left).alias(c) if c == "text" else F.col(c) for c in columns],
-        F.coalesce(F.array_size("_lines"), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.array_size("removed"), F.lit(0)).alias("n_removed"),
+    whole = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct(*[docs[c] for c in columns]).alias("doc"))
+    cuts = repeated_lines(docs, least_similarity).withColumnRenamed("doc_id", "id")
+    joined = whole.join(cuts, "id", "left").withColumn("lines", F.split("doc.text", "\n"))
+    left = F.array_join(F.filter("lines", lambda x, i: ~F.array_contains("removed", i)), "\n")
+    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(left)
+    return joined.select(
+        *[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in columns],
+        F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.array_size("removed"), F.lit(0)).alias("n_removed"),
     )
