@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 MARK = "\x1f"
 CACHED_WORDS = 1_000_000
+WORDS_AT_ONCE = 100
 SLICE_BYTES = 8 << 20
 
 
@@ -38,10 +39,10 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if MARK not in w] if len(self.mark) == 1 else []
-        for at in range(0, len(plain), 1000):
-            part = plain[at : at + 1000]
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[at : at + WORDS_AT_ONCE]
             joined = f" {MARK} ".join(part) + f" {MARK}"
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, dtype=np.uint32)
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=np.uint32)
             ends = np.flatnonzero(ids == self.mark[0])
             lengths = np.diff(ends, prepend=-1) - 1
             self._add(part, np.delete(ids, ends), lengths)

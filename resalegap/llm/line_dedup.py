@@ -17,7 +17,7 @@ COMMON_LENGTH = 4
 RADIUS = 68
 SHORT_LINE, LONG_LINE = 12, 15
 CELL_LINES = 1000
-COMPARED_BY_CHARACTER = 600
+COMPARED_BY_CHARACTER = 200
 
 
 def normal_words(line: Column) -> Column:
@@ -91,7 +91,7 @@ def verified(pairs: DataFrame, texts: DataFrame, least_similarity: float) -> Dat
     """The `pairs` (a, b, ...) of lines whose edit similarity suffices.  texts: as `texts_of_lines` gives them.
 
     Pairs whose SimHashes lie too far apart, in all blocks together, are not read further: of lines that share one block
-    by chance the others differ in half of their bits.  Up to 600 characters the edits of characters count, in longer
+    by chance the others differ in half of their bits.  Up to 200 characters the edits of characters count, in longer
     lines those of whole words, which keeps even the longest line affordable.  Pairs are few bytes but much work, so they
     are dealt to all tasks whatever their size.
     """

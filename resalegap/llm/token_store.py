@@ -56,13 +56,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (IDs of all documents before it), n_tokens and ids.
 
     Columns and doc_id filters reach the scan.  Each part holds its own running position; the sums of the
-    parts, one row per written partition, turn it into the position in the whole corpus.
+    parts, one row per written partition and so few enough to broadcast, turn it into the position in the whole corpus.
     """
     rows = spark.read.parquet(path)
     sums = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sums.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    return rows.join(bases, "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:
