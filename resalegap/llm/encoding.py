@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +14,18 @@ from tokenizers import Tokenizer
 MARK = "\x1f"
 CACHED_WORDS = 1_000_000
 WORDS_AT_ONCE = 100
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _roomy(values: np.ndarray, size: int) -> np.ndarray:
+    """`values`, in twice the space or more once `size` exceeds it."""
+    return values if size <= len(values) else np.concatenate([values, np.zeros(max(size, len(values)), values.dtype)])
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins across white space.
 
@@ -35,14 +40,15 @@ class WordEncoder:
 
     def _clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.starts = array("I"), array("q", [0])
+        self.ids, self.starts, self.n_ids = np.empty(1 << 16, np.uint32), np.zeros(1 << 14, np.int64), 0
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if MARK not in w] if len(self.mark) == 1 else []
-        for at in range(0, len(plain), WORDS_AT_ONCE):
-            part = plain[at : at + WORDS_AT_ONCE]
-            joined = f" {MARK} ".join(part) + f" {MARK}"
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        for at in range(0, len(plain), 100 * WORDS_AT_ONCE):
+            part = plain[at : at + 100 * WORDS_AT_ONCE]
+            joined = [f" {MARK} ".join(part[i : i + WORDS_AT_ONCE]) + f" {MARK}" for i in range(0, len(part), WORDS_AT_ONCE)]
+            coded = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+            ids = np.array(list(chain.from_iterable(c.ids for c in coded)), dtype=np.uint32)
             ends = np.flatnonzero(ids == self.mark[0])
             lengths = np.diff(ends, prepend=-1) - 1
             self._add(part, np.delete(ids, ends), lengths)
@@ -51,10 +57,12 @@ class WordEncoder:
             self._add([word], np.array(ids, dtype=np.uint32), np.array([len(ids)]))
 
     def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
-        base = len(self.ids)
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ids.frombytes(ids.tobytes())
-        self.starts.frombytes((base + np.cumsum(lengths)).astype(np.int64).tobytes())
+        first, end = len(self.known), self.n_ids + len(ids)
+        self.ids, self.starts = _roomy(self.ids, end), _roomy(self.starts, first + len(words) + 1)
+        self.ids[self.n_ids : end] = ids
+        self.starts[first + 1 : first + len(words) + 1] = self.n_ids + np.cumsum(lengths)
+        self.known.update(zip(words, range(first, first + len(words))))
+        self.n_ids = end
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """IDs of all texts in one array, each text closed by end_id, and where each text starts."""
@@ -65,12 +73,11 @@ class WordEncoder:
             self._clear()
         self._learn([w for w in distinct if w not in self.known])
         place = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))
-        starts = np.array(self.starts)
         use = place[coded.indices.to_numpy()]
-        lengths = np.diff(starts)[use]
+        starts = self.starts[use]
+        lengths = self.starts[use + 1] - starts
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        source = np.repeat(starts[use] - ends[:-1], lengths) + np.arange(ends[-1])
-        ids = np.array(self.ids, dtype=np.uint32)[source]
+        ids = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
         offsets = words.offsets.to_numpy()
         text_ends = ends[offsets - offsets[0]]
         with_end = np.insert(ids, text_ends[1:], end_id)
@@ -79,7 +86,8 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
-    """One encoder for each worker process, so that tasks share the words it has learnt."""
+    """One encoder for each worker process, so that tasks share the words it has learnt; Spark runs them in parallel."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(path)
 
 
