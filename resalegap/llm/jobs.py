@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resalegap.llm import (
-    decontamination, encoding, language_id, license_scan, line_dedup, packing, quality_rules, secret_scan, sharding,
+    decontamination, encoding, language_id, license_scan, line_dedup, packing, quality_rules, reversed_search, secret_scan, sharding,
     simhash_dedup, token_store,
 )
 from resalegap.session import new_run_dir
@@ -78,3 +78,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     return secret_scan.secret_digest(secret_scan.find_secrets(documents(spark, root)))
+
+
+def best_documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return reversed_search.rank_documents(documents(spark, root), benchmark(spark, root))
