@@ -91,12 +91,12 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text"):
-    """Cuts a batch into runs of rows that hold about SLICE_BYTES of text."""
+def slices(batch: pa.RecordBatch, column: str = "text", slice_bytes: int = SLICE_BYTES):
+    """Cuts a batch into runs of rows that hold about `slice_bytes` of text."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(size):
         before = size[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(size, before + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(size, before + slice_bytes, side="right")))
         yield batch.slice(start, stop - start)
         start = stop

@@ -20,6 +20,7 @@ FILTER_BITS = 2048
 FILTER_FEATURES = 160
 FEATURE_BITS = 5
 SCALE = 1 << 20
+SLICE_BYTES = 1 << 17  # the arrays of a slice fit into the processor's cache
 
 
 def _laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,7 +63,7 @@ def rarity_ranks(docs: DataFrame, column: str = "text") -> np.ndarray:
     def count(batches):
         sums = np.zeros(LEVELS + 1, np.int64)
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, SLICE_BYTES):
                 data, places, starts = _laid_out(part[column])
                 sums += np.bincount(entropy_levels(data, places, len(data) + len(starts) * WINDOW) + 1, minlength=LEVELS + 1)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS)), pa.array(sums[1:])], names=["level", "n"])
@@ -130,7 +131,7 @@ def add_fingerprints(rows: DataFrame, ranks: np.ndarray, column: str = "text", n
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(digests(part[column], ranks), pa.binary())], names=[*part.schema.names, name])
 
     return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField(name, T.BinaryType())]))
