@@ -95,10 +95,17 @@ SELECT file_name, row_no, sku_id, spu_id, size_spec, size_kr, size_apparel, sku_
 FROM var
 """
 
-# The current catalogue: the newest workbook's clean rows, products and variants.
+# The current catalogue: the newest workbook's clean rows, products and variants, or none if its keys are refused.
 CURRENT = f"""
 latest AS ({LATEST_FILE}),
-clean AS (SELECT * FROM ({CLEAN_ROWS}) WHERE file_name = (SELECT file_name FROM latest)),
+refused AS (
+  SELECT file_name FROM ({CLEAN_ROWS}) GROUP BY file_name
+  HAVING count(*) <> count(DISTINCT sku_id) OR count(*) <> count(spu_id)
+),
+clean AS (
+  SELECT * FROM ({CLEAN_ROWS})
+  WHERE file_name = (SELECT file_name FROM latest) AND file_name NOT IN (SELECT file_name FROM refused)
+),
 prod AS ({PRODUCTS}),
 var AS ({VARIANTS})
 """
@@ -210,12 +217,8 @@ WHERE prev_load_date IS NOT NULL
 
 LOAD_STATUS_SQL = f"""
 WITH {CURRENT},
-refused AS (
-  SELECT file_name FROM ({CLEAN_ROWS}) GROUP BY file_name
-  HAVING count(*) <> count(DISTINCT sku_id) OR count(*) <> count(spu_id)
-),
-skus AS (SELECT file_name, count(*) AS n FROM var WHERE file_name NOT IN (SELECT file_name FROM refused) GROUP BY file_name),
-spus AS (SELECT file_name, count(*) AS n FROM prod WHERE file_name NOT IN (SELECT file_name FROM refused) GROUP BY file_name)
+skus AS (SELECT file_name, count(*) AS n FROM var GROUP BY file_name),
+spus AS (SELECT file_name, count(*) AS n FROM prod GROUP BY file_name)
 SELECT f.path, f.file_name, coalesce(skus.n, 0) AS sku_count, coalesce(spus.n, 0) AS spu_count,
        coalesce(skus.n, 0) > 0 AS loaded
 FROM export_files f LEFT JOIN skus ON f.file_name = skus.file_name LEFT JOIN spus ON f.file_name = spus.file_name

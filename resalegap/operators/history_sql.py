@@ -148,3 +148,52 @@ SELECT snap_date, min(brand) AS brand, (floor(cn_margin_pct / 5) * 5)::INTEGER A
 FROM ({PICK_BACKFILL_SQL})
 GROUP BY snap_date, lower(rtrim(brand)), floor(cn_margin_pct / 5)
 """
+
+OPPORTUNITY_WINDOWS_SQL = """
+WITH rows AS (
+  SELECT *, in_stock AND offer_price > 0 AND cn_lowest > 0 AND offer_price * 100 < cn_lowest * 85 AS is_open
+  FROM (SELECT DISTINCT ON (seq) * FROM price_observations)
+  WHERE cn_lowest IS NOT NULL AND offer_price IS NOT NULL AND in_stock IS NOT NULL
+),
+runs AS (
+  SELECT *, lead(observed_at) OVER w AS next_at, count(*) FILTER (WHERE NOT is_open) OVER w AS run
+  FROM rows WINDOW w AS (PARTITION BY sku_id ORDER BY observed_at, seq)
+),
+ranked AS (
+  SELECT *, count(*) OVER w AS observations, min(offer_price - cn_lowest) OVER w AS best_cn_margin,
+         row_number() OVER (w ORDER BY observed_at, seq) AS rn,
+         last_value(next_at) OVER (w ORDER BY observed_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_next
+  FROM runs WHERE is_open WINDOW w AS (PARTITION BY sku_id, run)
+)
+SELECT seq, sku_id, spu_id, style_id, brand, size_kr, goods_no, observed_at AS opened_at, last_next AS closed_at,
+       observations, best_cn_margin
+FROM ranked WHERE rn = 1
+"""
+
+PICK_RATIO_BACKTEST_SQL = f"""
+WITH {ALL_WORKBOOKS},
+cat AS (
+  SELECT ok.d, v.sku_id, v.size_kr, v.cn_lowest, lower(rtrim(p.p.style_id)) AS style_key
+  FROM var v JOIN prod p ON v.file_name = p.file_name AND v.spu_id = p.spu_id JOIN ok ON v.file_name = ok.file_name
+),
+known AS (
+  SELECT ok.d, o.*, lower(rtrim(o.style_id)) AS style_key,
+         row_number() OVER (PARTITION BY ok.d, lower(rtrim(o.style_id)) ORDER BY o.found DESC, o.updated_at DESC, o.seq DESC) AS rn
+  FROM ok JOIN offer_log o ON (o.updated_at AT TIME ZONE 'UTC')::DATE <= ok.d
+),
+later AS (
+  SELECT load_date, sku_id, arg_min({{'v': est_payout}}, row_no).v AS payout
+  FROM ({CLEAN_ROWS}) WHERE sku_id IS NOT NULL GROUP BY load_date, sku_id
+),
+picks AS (
+  SELECT c.cn_lowest, o.price, nullif(l.payout, 0) AS payout
+  FROM cat c JOIN known o ON o.rn = 1 AND c.d = o.d AND c.style_key = o.style_key
+  LEFT JOIN later l ON l.sku_id = c.sku_id AND l.load_date = c.d + 7
+  WHERE o.in_stock AND o.price > 0 AND c.cn_lowest > 0 AND trim(c.size_kr) <> ''
+)
+SELECT r.ratio::DECIMAL(3,2) AS ratio, count(p.price) AS picks, count(p.payout) AS settled,
+       count(*) FILTER (WHERE p.payout > p.price) AS profitable, coalesce(sum(p.payout - p.price), 0)::BIGINT AS profit
+FROM (SELECT unnest([0.70, 0.75, 0.80, 0.85, 0.90, 0.95, 1.00]) AS ratio) r
+LEFT JOIN picks p ON p.price * 100 < p.cn_lowest * (r.ratio * 100)::BIGINT
+GROUP BY r.ratio
+"""

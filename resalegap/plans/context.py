@@ -2,7 +2,7 @@
 
 A ``RunContext`` holds lazy DataFrames: the typed landed tables, the clean
 workbook rows and the current catalogue, which is the newest workbook's
-products and sized variants.  The newest workbook's name is found with one
+products and sized variants, or empty if its keys fail validation.  The newest workbook's name is found with one
 small query over the landing-folder listing and then used as a literal
 filter, so the catalogue scan reads only that workbook's row groups.
 """
@@ -13,10 +13,11 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from resalegap.operators.cleaning import clean_export
 from resalegap.operators.offers import current_offers
-from resalegap.plans.catalog import catalog_of, clean_of_file, key_violations
+from resalegap.plans.catalog import catalog_of, clean_of_file, failed_files
 from resalegap.session import use_utc
 from resalegap.settings import RunSettings
 from resalegap.sources.exports import latest_export_file
@@ -54,16 +55,15 @@ class RunContext:
         return clean_of_file(self.clean, self.latest.file_name)
 
     @cached_property
-    def catalog(self) -> tuple[DataFrame, DataFrame]:
-        """Current (products, variants): the newest workbook's catalogue."""
-        return catalog_of(self.latest_clean)
+    def loaded_clean(self) -> DataFrame:
+        """The newest workbook's clean rows as the daily load accepts them: none if key validation refuses the workbook."""
+        refused = failed_files(self.latest_clean, [self.latest.file_name])
+        return self.latest_clean.filter(F.lit(not refused))
 
     @cached_property
-    def loaded_catalog(self) -> tuple[DataFrame, DataFrame]:
-        """What the daily load publishes: the current catalogue, or no rows if key validation refuses it."""
-        refused = key_violations(self.latest_clean).select("file_name").distinct()
-        products, variants = self.catalog
-        return products.join(refused, "file_name", "left_anti"), variants.join(refused, "file_name", "left_anti")
+    def catalog(self) -> tuple[DataFrame, DataFrame]:
+        """Current (products, variants): what the daily load publishes of the newest workbook."""
+        return catalog_of(self.loaded_clean)
 
     @property
     def products(self) -> DataFrame:

@@ -10,6 +10,7 @@ what they wrote.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,11 @@ def export_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return history_ops.export_price_changes(_ctx(spark, root).clean)
 
 
+def brand_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each brand's resale price level per workbook date, 100 on the first."""
+    return history_ops.brand_price_index(_ctx(spark, root).clean)
+
+
 # --- landing folder ----------------------------------------------------------------------
 
 def latest_export_file(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +139,7 @@ def size_coverage(spark: SparkSession, root: str) -> DataFrame:
 def size_step_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current variants each size step filled or cleared."""
     ctx = _ctx(spark, root)
-    return sizes.size_step_counts(sizes.with_sizes(ctx.latest_clean, ctx.products))
+    return sizes.size_step_counts(sizes.with_sizes(ctx.loaded_clean, ctx.products))
 
 
 def unsized_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -229,14 +235,14 @@ def load_status(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: current variants and products that came from it."""
 
     ctx = _ctx(spark, root)
-    return quality.load_status(ctx.tables.export_files, *ctx.loaded_catalog)
+    return quality.load_status(ctx.tables.export_files, *ctx.catalog)
 
 
 def load_reconciliation(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
     """Expected against loaded rows per workbook, and whether to reload."""
 
     ctx = _ctx(spark, root, settings)
-    st = quality.load_status(ctx.tables.export_files, *ctx.loaded_catalog)
+    st = quality.load_status(ctx.tables.export_files, *ctx.catalog)
     return quality.reconcile_load(ctx.tables.export_files, ctx.clean, st,
                           ctx.settings.max_diff, ctx.settings.max_pct)
 
@@ -426,6 +432,12 @@ def change_summary(spark: SparkSession, root: str) -> DataFrame:
     return change_ops.change_summary(change_ops.walk(_ctx(spark, root).tables.price_observations))
 
 
+def opportunity_windows(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
+    """Every unbroken stretch in which a watched variant was worth buying."""
+    ctx = _ctx(spark, root, settings)
+    return history_ops.opportunity_windows(ctx.tables.price_observations, ctx.settings.ratio)
+
+
 def latest_states(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
     """Latest stored state per watched product size at the daily state check."""
 
@@ -440,23 +452,21 @@ def _watch(ctx: RunContext) -> DataFrame:
 
 
 def seed_states(spark: SparkSession, root: str, states_root: str | None = None) -> DataFrame:
-    """Append baseline states for watched sizes that have none; return them."""
+    """Append baseline states for watched sizes that have none, recorded ones included; return them."""
 
     ctx = _ctx(spark, root)
-    rows = change_ops.seed_states(_watch(ctx), change_ops.change_history(ctx.tables.price_observations))
-    return state_table.append_states(rows, states_root or new_run_dir(spark, "states"))
+    out = states_root or new_run_dir(spark, "states")
+    states = state_table.with_recorded_states(change_ops.change_history(ctx.tables.price_observations), out)
+    return state_table.append_states(change_ops.seed_states(_watch(ctx), states), out)
 
 
 def detect_changes(spark: SparkSession, root: str, settings: RunSettings | None = None,
                    states_root: str | None = None) -> DataFrame:
-    """Compare the watchlist with the latest states at the end of the business day."""
+    """Compare the watchlist with the latest states, recorded ones included, at the end of the business day."""
 
     ctx = _ctx(spark, root, settings)
-    history = change_ops.change_history(ctx.tables.price_observations)
-    states = change_ops.latest_states(history, ctx.settings.end_of_day(ctx.business_date))
-    watch = _watch(ctx)
-    found = change_ops.detect_changes(watch, states)
-    return state_table.append_changed_states(found, watch, states_root or new_run_dir(spark, "states"))
+    out = states_root or new_run_dir(spark, "states")
+    return daily.detect_and_record(ctx, _watch(ctx), change_ops.change_history(ctx.tables.price_observations), out)
 
 
 # --- brands and catalogue pages ----------------------------------------------------------
@@ -509,6 +519,14 @@ def pick_backfill(spark: SparkSession, root: str, settings: RunSettings | None =
                            picks_root or new_run_dir(spark, "pick-history"))
 
 
+def pick_ratio_backtest(spark: SparkSession, root: str, settings: RunSettings | None = None) -> DataFrame:
+    """How the picks of several price ratios would have turned out a week later."""
+    ctx = _ctx(spark, root, settings)
+    widest = replace(ctx.settings, ratio=max(ctx.settings.tested_ratios))
+    picks_of_all = backfill.backfill_picks(ctx.clean, _books(ctx), ctx.tables.offer_log, widest)
+    return history_ops.pick_ratio_backtest(picks_of_all, ctx.clean, list(ctx.settings.tested_ratios))
+
+
 def brand_daily_picks(spark: SparkSession, root: str) -> DataFrame:
     """Pick count, mean resale margin and mean retail price per brand and day."""
 
@@ -636,6 +654,15 @@ def daily_run(spark: SparkSession, root: str, settings: RunSettings | None = Non
     return daily.daily_run(_ctx(spark, root, settings), run_root or new_run_dir(spark, "daily"))
 
 
+def daily_rerun(spark: SparkSession, root: str, settings: RunSettings | None = None,
+                run_root: str | None = None) -> DataFrame:
+    """The day's run and a monitor cycle, twice over the same recorded tables; one row of counts per run."""
+    ctx = _ctx(spark, root, settings)
+    out = run_root or new_run_dir(spark, "rerun")
+    rows = [(run, *daily.counted_run(ctx, out)) for run in (1, 2)]
+    return spark.createDataFrame(rows, "run int, " + ", ".join(f"{c} bigint" for c in daily.RUN_COUNTS))
+
+
 # --- further reports ---------------------------------------------------------------------
 
 def lookup_miss_streaks(spark: SparkSession, root: str) -> DataFrame:

@@ -19,8 +19,7 @@ def record_picks(run: DataFrame, root: str) -> DataFrame:
     read back from the stored partition, filtered to this run.
     """
     run_id = uuid.uuid4().hex
-    run.select(*RECORDED_COLUMNS).withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy(
-        "snap_date"
-    ).parquet(root)
-    stored = run.sparkSession.read.parquet(root)
+    rows = run.select(*RECORDED_COLUMNS).withColumn("run_id", F.lit(run_id))
+    rows.write.mode("append").partitionBy("snap_date").parquet(root)
+    stored = run.sparkSession.read.schema(rows.schema).parquet(root)
     return stored.filter(F.col("run_id") == F.lit(run_id)).select(*RECORDED_COLUMNS)

@@ -44,6 +44,7 @@ class RunSettings:
     monitor_interval: str = "30 minutes"
     brands: str = CONFIGURED_BRANDS
     ratio: Decimal = Decimal("0.85")
+    tested_ratios: tuple[Decimal, ...] = tuple(Decimal(n) / 100 for n in range(70, 101, 5))
     category: str = "Shoes"
     min_sales: int = 30
     cn_lowest_min: int = 0

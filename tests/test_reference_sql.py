@@ -71,6 +71,8 @@ CASES = {
     "streaming_picks": (jobs.streaming_picks, picks_sql.PICK_OPPORTUNITIES_SQL),
     "export_profile": (jobs.export_profile, cleaning_sql.EXPORT_PROFILE_SQL),
     "lookup_miss_streaks": (jobs.lookup_miss_streaks, offers_sql.LOOKUP_MISS_STREAKS_SQL),
+    "opportunity_windows": (jobs.opportunity_windows, history_sql.OPPORTUNITY_WINDOWS_SQL),
+    "pick_ratio_backtest": (jobs.pick_ratio_backtest, history_sql.PICK_RATIO_BACKTEST_SQL),
     "pick_margin_bands": (jobs.pick_margin_bands, history_sql.PICK_MARGIN_BANDS_SQL),
 }
 
