@@ -64,14 +64,15 @@ def keep_rows(raw: DataFrame, rules: list[Rule]) -> DataFrame:
     return raw.filter(cond)
 
 
-def clean_export(raw: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """Filter raw workbook rows and type their measures.
+def clean_export(raw: DataFrame, rules: list[Rule] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Filter raw workbook rows and type their measures; ``keep`` names further columns that pass unchanged.
 
     Text passes unchanged; repeated SKUs stay; ``load_date`` is the date in
     the file name.
     """
     kept = keep_rows(raw, cleaning_rules() if rules is None else rules)
     return kept.select(
+        *keep,
         "file_name",
         "row_no",
         file_date("file_name").alias("load_date"),

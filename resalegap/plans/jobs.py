@@ -26,7 +26,7 @@ from resalegap.plans import (
 from resalegap.plans.context import RunContext
 from resalegap.session import new_run_dir
 from resalegap.settings import RunSettings
-from resalegap.sources import catalog_pages, exports, tables
+from resalegap.sources import catalog_pages, exports, tables, workbooks
 from resalegap.streaming import exports as export_stream
 from resalegap.streaming import monitor as monitor_stream
 from resalegap.streaming import offers as offer_stream
@@ -108,6 +108,16 @@ def export_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return history_ops.export_price_changes(_ctx(spark, root).clean)
 
 
+def workbook_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Read every landed workbook file, report those that cannot be read, and return the clean rows of the others."""
+    files = exports.export_candidates(_ctx(spark, root).tables.export_workbooks)
+    path = out or new_run_dir(spark, "workbook-rows")
+    workbooks.parse_workbooks(files).write.parquet(path)
+    rows = workbooks.readable_rows(spark.read.schema(workbooks.PARSED).parquet(path))
+    named = rows.join(files.select("path", "account_id", "file_name"), "path")
+    return cleaning.clean_export(named, keep=("path", "account_id"))
+
+
 def brand_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Each brand's resale price level per workbook date, 100 on the first."""
     return history_ops.brand_price_index(_ctx(spark, root).clean)

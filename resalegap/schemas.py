@@ -28,6 +28,7 @@ def _schema(ddl: str) -> T.StructType:
 
 _TYPES = {
     "string": T.StringType(),
+    "binary": T.BinaryType(),
     "bigint": T.LongType(),
     "int": T.IntegerType(),
     "boolean": T.BooleanType(),
@@ -71,6 +72,8 @@ PRICE_OBSERVATIONS = _schema(
     "offer_price bigint, in_stock boolean, observed_at timestamp, seq bigint"
 )
 
+EXPORT_WORKBOOKS = _schema("path string, account_id bigint, file_name string, modified_at timestamp, content binary")
+
 TABLES: dict[str, T.StructType] = {
     "export_rows": EXPORT_ROWS,
     "export_files": EXPORT_FILES,
@@ -80,4 +83,5 @@ TABLES: dict[str, T.StructType] = {
     "catalog_pages": CATALOG_PAGES,
     "brand_directory": BRAND_DIRECTORY,
     "price_observations": PRICE_OBSERVATIONS,
+    "export_workbooks": EXPORT_WORKBOOKS,
 }
