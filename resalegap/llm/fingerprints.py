@@ -121,20 +121,22 @@ def digests(texts: pa.Array, ranks: np.ndarray) -> list[bytes]:
     return out
 
 
-def add_fingerprints(rows: DataFrame, ranks: np.ndarray, column: str = "text", name: str = "fingerprint") -> DataFrame:
-    """`rows` with the fingerprint of the texts in `column`, as binary; a column of the same name is replaced.
+def add_fingerprints(rows: DataFrame, ranks: np.ndarray, names: dict[str, str] | None = None) -> DataFrame:
+    """`rows` with fingerprints as binary columns; `names` maps text columns to them, by default text to fingerprint.
 
     ranks: from `rarity_ranks`; only fingerprints made with the same ranks compare.  Equal texts have equal fingerprints;
-    null counts as empty.
+    null counts as empty.  Columns with the names of the added ones are replaced.
     """
-    rows = rows.drop(name)
+    names = names or {"text": "fingerprint"}
+    rows = rows.drop(*names.values())
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, column, SLICE_BYTES):
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(digests(part[column], ranks), pa.binary())], names=[*part.schema.names, name])
+            for part in slices(batch, next(iter(names)), SLICE_BYTES):
+                made = [pa.array(digests(part[column], ranks), pa.binary()) for column in names]
+                yield pa.RecordBatch.from_arrays([*part.columns, *made], names=[*part.schema.names, *names.values()])
 
-    return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField(name, T.BinaryType())]))
+    return rows.mapInArrow(run, T.StructType([*rows.schema, *[T.StructField(name, T.BinaryType()) for name in names.values()]]))
 
 
 def overlap(a: bytes, b: bytes) -> float:
