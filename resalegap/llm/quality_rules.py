@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
-END_MARKS = r"[.!?:;…。！？\"'”’)\]]\s*$"
+END_MARKS = r"[.!?:;…。！？।॥۔؟؛։።\"'”’»›)\]]\s*$"
 # A menu word with at most three more words; sentences that merely start with such a word go on.
 NAVIGATION = r"^\s*(?:home|menu|login|log in|sign in|sign up|next|previous|back to top|read more|share|search)\b[^\w\s'’-]*(?:\s+\S+){0,3}\s*$"
 ITEM_LENGTH = 40

@@ -41,19 +41,22 @@ def assign_shards(rows: DataFrame, key: str, shards: int, seed: int = 0) -> Data
     each shard; each partition is permuted and cut by these counts; each shard is permuted again, in cells of
     bounded size.  Both permutations order by seeded hashes, so a retried task repeats its result.  The hashes are
     taken before the rows move, so that counting the cells moves no other column.  An empty table gives no rows;
-    repeated and null keys are rows like any other; columns named shard or slot are replaced.
+    repeated and null keys are rows like any other; columns named shard or slot are replaced, all others keep their
+    values, whatever their names.
     """
     rows = rows.drop("shard", "slot")
+    columns = rows.columns
     parts = max(8, rows.count() // PARTITION_ROWS + 1)
     others = [c for c, kind in rows.dtypes if not kind.startswith("map")]
     mixed = lambda salt: F.xxhash64(F.lit(f"{seed}-{salt}"), *others)
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(F.lit(seed), key, mixed("part")), F.lit(parts)).cast("int")).withColumns(
-        {"_first": mixed("first"), "_mix": mixed("second")}
+    dealt = rows.select(
+        F.struct(*columns).alias("row"), F.pmod(F.xxhash64(F.lit(seed), key, mixed("part")), F.lit(parts)).cast("int").alias("_part"),
+        mixed("first").alias("_first"), mixed("second").alias("_mix"),
     )
     counts = {r["_part"]: r["count"] for r in dealt.groupBy("_part").count().collect()}
     matrix = communication_matrix([counts.get(p, 0) for p in range(parts)], shards, seed)
     cuts = rows.sparkSession.createDataFrame([(p, np.cumsum(m).tolist()) for p, m in enumerate(matrix)], "_part int, _cuts array<long>")
-    place = F.row_number().over(Window.partitionBy("_part").orderBy("_first", key))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy("_first", f"row.{key}"))
     sent = dealt.withColumn("_place", place).join(F.broadcast(cuts), "_part").withColumn(
         "shard", F.array_size(F.filter("_cuts", lambda c: c < F.col("_place")))
     )
@@ -62,7 +65,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int, seed: int = 0) -> Data
     sums = sent.groupBy("shard", "_cell").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1))
     bases = sums.select("shard", "_cell", F.coalesce(before, F.lit(0)).alias("_base"))
-    inside = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy("_mix", key))
+    inside = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy("_mix", f"row.{key}"))
     return sent.withColumn("_inside", inside).join(bases, ["shard", "_cell"]).select(
-        *rows.columns, "shard", (F.col("_base") + F.col("_inside") - 1).alias("slot")
+        *[F.col("row").getField(c).alias(c) for c in columns], "shard", (F.col("_base") + F.col("_inside") - 1).alias("slot")
     )
