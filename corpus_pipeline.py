@@ -19,7 +19,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Da
     """Removes lines that stand earlier in the corpus, and documents of which nothing else is left."""
     cleaned = line_dedup.remove_repeated_lines(docs)
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]"))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
