@@ -19,8 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job-written tables.
 
     It is read from ``spark.checkpoint.dir``.  Only when the session names no
-    such folder (a local session, as in tests) is a fresh local folder made
-    and registered, so later calls in the same session reuse it.
+    such folder and runs on this machine alone, as in tests, is a fresh local
+    folder made and registered, so later calls in the same session reuse it.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
@@ -29,6 +29,9 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:  # sessions without a SparkContext (Spark Connect) only have the setting
             base = None
     if not base:
+        master = spark.conf.get("spark.master", "local")
+        if not master.split("[")[0] == "local":
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all machines of {master} share")
         base = tempfile.mkdtemp(prefix="resalegap-")
         spark.conf.set(CHECKPOINT_CONF, base)
     return base.rstrip("/")
