@@ -21,7 +21,7 @@ from resalegap.operators import changes as change_ops
 from resalegap.operators import cleaning, matching, offers, picks, profile, quality, reports, sizes
 from resalegap.operators import history as history_ops
 from resalegap.plans import (
-    backfill, catalog, daily, lookup_log, offer_table, pick_table, report_sink, state_table,
+    account_catalogs, backfill, catalog, daily, lookup_log, offer_table, pick_table, report_sink, state_table,
 )
 from resalegap.plans.context import RunContext
 from resalegap.session import new_run_dir
@@ -118,6 +118,12 @@ def workbook_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     return cleaning.clean_export(named, keep=("path", "account_id"))
 
 
+def workbook_load_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load every landed workbook file into its account's catalogue and return the log, one row per workbook."""
+    files = exports.export_candidates(_ctx(spark, root).tables.export_workbooks).drop("content")
+    return account_catalogs.load_accounts(files, workbook_ingest(spark, root), out or new_run_dir(spark, "accounts"))
+
+
 def brand_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Each brand's resale price level per workbook date, 100 on the first."""
     return history_ops.brand_price_index(_ctx(spark, root).clean)
