@@ -35,7 +35,9 @@ def sketched_lines(lines: DataFrame) -> DataFrame:
     1 if over half of the block's voters set it; the two bits above count the voters.  So a changed word disturbs two
     blocks at most, and mostly none.  lines: doc_id, pos, line, chars and words, an array.
     """
-    hashed = lines.select("doc_id", "pos", "line", "chars", F.explode("words").alias("word")).select(
+    # The outer forms of explode and inline save Spark's filter for empty arrays, which would split every text twice.
+    words = lines.select("doc_id", "pos", "line", "chars", F.explode_outer("words").alias("word")).where("word is not null")
+    hashed = words.select(
         "doc_id", "pos", "line", "chars", F.xxhash64("word").alias("hash"), (F.length("word") <= COMMON_LENGTH).alias("common"))
     rank = F.when(F.col("common"), 1 << VOTE_BITS).otherwise(0).bitwiseOR(F.shiftrightunsigned("hash", 64 - VOTE_BITS))
     ranked = hashed.select("doc_id", "pos", "line", "chars", F.pmod("hash", F.lit(len(BLOCKS) * VOTERS)).alias("kind"), rank.alias("rank"))
@@ -79,7 +81,7 @@ def texts_of_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         F.collect_list(F.struct("line", "first.pos", F.col("words").alias("n_words"), *BLOCKS)).alias("wanted")), "wanted-lines")
     found = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("wanted", F.split("text", "\n").alias("lines"))
     cut = F.transform("wanted", lambda w: F.struct(w.alias("of"), normal_words(F.get("lines", w["pos"])).alias("words")))
-    words = found.select(F.inline(cut)).where(F.xxhash64("words") == F.col("of.line"))
+    words = found.select(F.inline_outer(cut)).where(F.xxhash64("words") == F.col("of.line"))
     code = lambda w: F.decode(F.unhex(F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD000)) + 1), 4, "0")), "UTF-16BE")
     length = F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + F.length(w) + 1)
     codes = F.when(length >= COMPARED_BY_CHARACTER // 2, F.array_join(F.transform("words", code), ""))
@@ -87,20 +89,26 @@ def texts_of_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
                         F.array_join("words", " ").alias("text"), codes.alias("codes"))
 
 
+def blocks_near(one: str, other: str) -> Column:
+    """Whether two lines may be similar by their SimHashes; the columns of each line end in `one` and `other`.
+
+    Of long lines that share one block by chance the other blocks differ in half of their bits.
+    """
+    bits = sum((F.bit_count(F.col(b + one).bitwiseXOR(F.col(b + other))) for b in BLOCKS), F.lit(0))
+    return (F.least("words" + one, "words" + other) < LONG_LINE) | (bits <= RADIUS)
+
+
 def verified(pairs: DataFrame, texts: DataFrame, least_similarity: float) -> DataFrame:
     """The `pairs` (a, b, ...) of lines whose edit similarity suffices.  texts: as `texts_of_lines` gives them.
 
-    Pairs whose SimHashes lie too far apart, in all blocks together, are not read further: of lines that share one block
-    by chance the others differ in half of their bits.  Up to 200 characters the edits of characters count, in longer
-    lines those of whole words, which keeps even the longest line affordable.  Pairs are few bytes but much work, so they
-    are dealt to all tasks whatever their size.
+    Pairs whose SimHashes lie too far apart, in all blocks together, are not read further.  Up to 200 characters the edits
+    of characters count, in longer lines those of whole words, which keeps even the longest line affordable.  Pairs are
+    few bytes but much work, so they are dealt to all tasks whatever their size.
     """
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = [texts.select([F.col(c).alias(side if c == "line" else f"{c}_{side}") for c in texts.columns]) for side in "ab"]
     both = pairs.repartition(tasks, "a", "b").join(sides[0], "a").join(sides[1], "b")
-    bits = sum((F.bit_count(F.col(f"{b}_a").bitwiseXOR(F.col(f"{b}_b"))) for b in BLOCKS), F.lit(0))
-    near = (F.least("words_a", "words_b") < LONG_LINE) | (bits <= RADIUS)
-    both = both.where(near & (F.least(*map(F.length, ("text_a", "text_b"))) >= least_similarity * F.greatest(*map(F.length, ("text_a", "text_b"))) - 1))
+    both = both.where(blocks_near("_a", "_b") & (F.least(*map(F.length, ("text_a", "text_b"))) >= least_similarity * F.greatest(*map(F.length, ("text_a", "text_b"))) - 1))
     long = F.greatest(F.length("text_a"), F.length("text_b")) > COMPARED_BY_CHARACTER
     both = both.select(*pairs.columns, *[F.when(long, F.col(f"codes_{side}")).otherwise(F.col(f"text_{side}")).alias(f"text_{side}") for side in "ab"])
     allowed = F.floor(F.greatest(F.length("text_a"), F.length("text_b")) * (1 - least_similarity) + 1e-9)
@@ -130,16 +138,19 @@ def similar_lines(docs: DataFrame, lines: DataFrame, least_similarity: float) ->
         "line-groups",
     )
 
-    mixed = members.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main <> last")
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
     cells = F.ceil(F.col("size") / CELL_LINES).cast("int")
-    open_files = members.join(mixed.select("key", "main"), "key").withColumn("cells", cells)
+    # SimHashes are compared before pairs are made, as crowded files hold many lines that only share a block.
+    sketches = texts.select("line", "words", *BLOCKS)
+    open_files = members.join(mixed.select("key", "main"), "key").join(sketches, "line").withColumn("cells", cells)
     one = open_files.withColumn("cell", F.pmod("line", "cells").cast("int"))
     others = open_files.where("component <> main").select(
-        "key", *[F.col(c).alias(f"{c}_b") for c in ("line", "chars", "component")], F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"))
+        "key", *[F.col(c).alias(f"{c}_b") for c in ("line", "chars", "component", "words", *BLOCKS)], F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"))
     longest = F.greatest("chars", "chars_b")
     apart = one.join(others, ["key", "cell"]).where(
         (F.col("component") != F.col("component_b")) & ((F.col("component") == F.col("main")) | (F.col("line") < F.col("line_b")))
-        & (F.least("chars", "chars_b") >= longest * least_similarity - 1)
+        & (F.least("chars", "chars_b") >= longest * least_similarity - 1) & blocks_near("", "_b")
     ).select(
         F.least("line", "line_b").alias("a"), F.greatest("line", "line_b").alias("b"),
         F.least("component", "component_b").alias("group_a"), F.greatest("component", "component_b").alias("group_b"),
