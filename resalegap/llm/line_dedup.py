@@ -14,7 +14,7 @@ BLOCKS = [f"block{i}" for i in range(4)]
 VOTERS = 3
 VOTE_BITS, COUNT_BIT = 58, 60
 COMMON_LENGTH = 4
-RADIUS = 68
+RADIUS = 72
 SHORT_LINE, LONG_LINE = 12, 15
 CELL_LINES = 1000
 COMPARED_BY_CHARACTER = 200
@@ -57,12 +57,16 @@ def sketched_lines(lines: DataFrame) -> DataFrame:
 def block_keys(lines: DataFrame) -> DataFrame:
     """line, chars and key, one row for each file that a line belongs to.
 
-    Lines from 12 words are filed under each block, lines under 15 words under each two blocks with two voters or more,
-    as one block holds too few of their words.  Lines of 12 to 14 words are filed both ways, so that they meet either kind.
+    Lines from 12 words are filed under each block that tells lines apart, lines under 15 words under each two blocks with
+    two voters or more, as one block holds too few of their words.  Lines of 12 to 14 words are filed both ways, so that
+    they meet either kind.  A block of one or two short words stands in ever more unlike lines as a corpus grows, so it
+    counts only together with another such block, whatever the line's length.
     """
     count = lambda name: F.shiftrightunsigned(name, COUNT_BIT)
-    keys = [F.when((F.col("words") >= SHORT_LINE) & (count(b) > 0), F.xxhash64(F.lit(b), b)) for b in BLOCKS]
-    keys += [F.when((F.col("words") < LONG_LINE) & (count(a) + count(b) > 1), F.xxhash64(F.lit(a + b), a, b)) for a, b in combinations(BLOCKS, 2)]
+    telling = lambda name: (count(name) > 2) | (count(name) > 0) & (F.col(name).bitwiseAND(F.lit(1 << VOTE_BITS)) == 0)
+    keys = [F.when((F.col("words") >= SHORT_LINE) & telling(b), F.xxhash64(F.lit(b), b)) for b in BLOCKS]
+    keys += [F.when(((F.col("words") < LONG_LINE) | ~telling(a) & ~telling(b)) & (count(a) + count(b) > 1), F.xxhash64(F.lit(a + b), a, b))
+             for a, b in combinations(BLOCKS, 2)]
     return lines.select("line", "chars", F.explode(F.array(*keys)).alias("key")).where("key is not null")
 
 
@@ -73,9 +77,10 @@ def within(a: str, b: str, allowed: str) -> Column:
 
 
 def texts_of_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `lines` (line, first, words, blocks) with text, their normal form, read at the line's first place only.
+    """The `lines` (line, first, words, blocks) with the length of their normal form, read at the line's first place only.
 
-    Long lines also have codes: one character for each word, taken from the word's hash.
+    Lines that are compared by character have it as text, longer ones codes: one character for each word, taken from the
+    word's hash.  Lines that may meet either kind have both.
     """
     wanted = stored(lines.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("line", "first.pos", F.col("words").alias("n_words"), *BLOCKS)).alias("wanted")), "wanted-lines")
@@ -83,19 +88,20 @@ def texts_of_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     cut = F.transform("wanted", lambda w: F.struct(w.alias("of"), normal_words(F.get("lines", w["pos"])).alias("words")))
     words = found.select(F.inline_outer(cut)).where(F.xxhash64("words") == F.col("of.line"))
     code = lambda w: F.decode(F.unhex(F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD000)) + 1), 4, "0")), "UTF-16BE")
-    length = F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + F.length(w) + 1)
+    length = F.aggregate("words", F.lit(-1).cast("long"), lambda n, w: n + F.length(w) + 1)
+    text = F.when(length <= COMPARED_BY_CHARACTER, F.array_join("words", " "))
     codes = F.when(length >= COMPARED_BY_CHARACTER // 2, F.array_join(F.transform("words", code), ""))
     return words.select("of.line", F.col("of.n_words").alias("words"), *[f"of.{b}" for b in BLOCKS],
-                        F.array_join("words", " ").alias("text"), codes.alias("codes"))
+                        length.alias("length"), text.alias("text"), codes.alias("codes"))
 
 
 def blocks_near(one: str, other: str) -> Column:
     """Whether two lines may be similar by their SimHashes; the columns of each line end in `one` and `other`.
 
-    Of long lines that share one block by chance the other blocks differ in half of their bits.
+    Of lines from 12 words that share one block by chance the other blocks differ in half of their bits.
     """
     bits = sum((F.bit_count(F.col(b + one).bitwiseXOR(F.col(b + other))) for b in BLOCKS), F.lit(0))
-    return (F.least("words" + one, "words" + other) < LONG_LINE) | (bits <= RADIUS)
+    return (F.least("words" + one, "words" + other) < SHORT_LINE) | (bits <= RADIUS)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, least_similarity: float) -> DataFrame:
@@ -108,8 +114,9 @@ def verified(pairs: DataFrame, texts: DataFrame, least_similarity: float) -> Dat
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = [texts.select([F.col(c).alias(side if c == "line" else f"{c}_{side}") for c in texts.columns]) for side in "ab"]
     both = pairs.repartition(tasks, "a", "b").join(sides[0], "a").join(sides[1], "b")
-    both = both.where(blocks_near("_a", "_b") & (F.least(*map(F.length, ("text_a", "text_b"))) >= least_similarity * F.greatest(*map(F.length, ("text_a", "text_b"))) - 1))
-    long = F.greatest(F.length("text_a"), F.length("text_b")) > COMPARED_BY_CHARACTER
+    longest = F.greatest("length_a", "length_b")
+    both = both.where(blocks_near("_a", "_b") & (F.least("length_a", "length_b") >= least_similarity * longest - 1))
+    long = longest > COMPARED_BY_CHARACTER
     both = both.select(*pairs.columns, *[F.when(long, F.col(f"codes_{side}")).otherwise(F.col(f"text_{side}")).alias(f"text_{side}") for side in "ab"])
     allowed = F.floor(F.greatest(F.length("text_a"), F.length("text_b")) * (1 - least_similarity) + 1e-9)
     return both.withColumn("allowed", allowed).where(within("text_a", "text_b", "allowed")).select(pairs.columns)
