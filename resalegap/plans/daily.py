@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resalegap.functions.text import fold_key
-from resalegap.operators.changes import change_history, detect_changes, latest_states, seed_states
+from resalegap.operators.changes import detect_changes, latest_states, seed_states
 from resalegap.operators.matching import latest_pages, listing_matches, lookup_outcomes, lookup_worklist, search_cards
 from resalegap.operators.matching import size_availability
 from resalegap.operators.offers import current_offers
@@ -43,6 +43,13 @@ log = logging.getLogger(__name__)
 RUN_COUNTS = ["variants_loaded", "looked_up", "found", "misses", "picks", "seeded", "changes"]
 
 
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """`frame`, written to a new folder and read back, so that the steps that share it compute it once."""
+    path = new_run_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def load_if_needed(ctx: RunContext, store: CatalogStore) -> bool:
     """Load the newest workbook unless the current catalogue already holds it; raises ``LoadFailed`` if it is refused."""
     s, t = ctx.settings, ctx.tables
@@ -67,10 +74,7 @@ def look_up_and_record(ctx: RunContext, catalog: tuple[DataFrame, DataFrame], lo
     worklist = lookup_worklist(*catalog, with_recorded_lookups(t.offer_log, log_root), ctx.business_date, s.category,
                                s.min_sales, s.cn_lowest_min)
     pages = latest_pages(worklist, t.search_pages)
-    matches = listing_matches(worklist, pages, search_cards(pages), s.max_cards)
-    path = new_run_dir(ctx.spark, "matches")
-    matches.write.parquet(path)
-    matches = ctx.spark.read.schema(matches.schema).parquet(path)
+    matches = written(listing_matches(worklist, pages, search_cards(pages), s.max_cards), "matches")
     responses = t.product_responses.join(matches.select("goods_no").distinct(), "goods_no", "left_semi")
     recorded = append_lookups(lookup_outcomes(matches, size_availability(responses)), log_root, s.end_of_day(ctx.business_date))
     return matches, recorded
@@ -85,10 +89,9 @@ def pick_and_record(ctx: RunContext, catalog: tuple[DataFrame, DataFrame], offer
 def detect_and_record(ctx: RunContext, watch: DataFrame, history: DataFrame, states_root: str) -> DataFrame:
     """Compare the watchlist with the latest of all states and record a state for each change."""
     at = ctx.settings.end_of_day(ctx.business_date)
-    path = new_run_dir(ctx.spark, "changes")
     found = detect_changes(watch, latest_states(with_recorded_states(history, states_root), at))
-    found.write.parquet(path)  # the comparison must not see the states that it appends
-    return append_changed_states(ctx.spark.read.schema(found.schema).parquet(path), watch, states_root, at)
+    # The comparison is written first, as it must not see the states that it appends.
+    return append_changed_states(written(found, "changes"), watch, states_root, at)
 
 
 def daily_run(ctx: RunContext, run_root: str) -> DataFrame:
@@ -119,8 +122,11 @@ def daily_run(ctx: RunContext, run_root: str) -> DataFrame:
     return recorded
 
 
-def counted_run(ctx: RunContext, run_root: str) -> tuple[int, ...]:
-    """One daily run with a monitor cycle after it; returns its ``RUN_COUNTS``, all 0 if the load is refused."""
+def counted_run(ctx: RunContext, run_root: str, history: DataFrame) -> tuple[int, ...]:
+    """One daily run with a monitor cycle after it; returns its ``RUN_COUNTS``, all 0 if the load is refused.
+
+    ``history`` holds the states stored before the first run; each run reads it twice.
+    """
     store = CatalogStore(ctx.spark, f"{run_root}/catalog")
     try:
         loaded = load_if_needed(ctx, store)
@@ -132,8 +138,8 @@ def counted_run(ctx: RunContext, run_root: str) -> tuple[int, ...]:
     offers = with_recorded_lookups(ctx.tables.offer_log, f"{run_root}/offer-log")
     picks = pick_and_record(ctx, catalog, offers, f"{run_root}/picks")
 
-    history, states, at = change_history(ctx.tables.price_observations), f"{run_root}/states", ctx.settings.end_of_day(ctx.business_date)
-    watch = watchlist(*catalog, current_offers(offers))
+    states, at = f"{run_root}/states", ctx.settings.end_of_day(ctx.business_date)
+    watch = written(watchlist(*catalog, current_offers(offers)), "watchlist")
     seeded = append_states(seed_states(watch, with_recorded_states(history, states)), states, at)
     changes = detect_and_record(ctx, watch, history, states)
     outcomes = looked_up.agg(F.count_if("found").alias("found"), F.count_if(~F.col("found")).alias("misses")).first()

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import os
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 
 from resalegap.operators.history import brand_price_index
-from resalegap.plans import jobs
+from resalegap.plans import daily, jobs
+from resalegap.schemas import TABLES
 
 
 def test_second_run_of_a_day_does_only_what_is_left(spark, data_root):
@@ -19,6 +21,18 @@ def test_second_run_of_a_day_does_only_what_is_left(spark, data_root):
     assert second == {"run": 2, "variants_loaded": 0, "looked_up": left, "found": 0, "misses": 0, "picks": first["picks"], "seeded": 0, "changes": 0}
 
 
+def test_both_runs_of_a_day_share_one_replay_of_the_observations(spark, tmp_path, monkeypatch):
+    at = datetime(2026, 11, 1)
+    rows = [(1, "A", "b", "n", 11, "260", price, 80, "g", 70, True, at + timedelta(hours=i), i) for i, price in enumerate((100, 100, 90))]
+    spark.createDataFrame(rows, TABLES["price_observations"]).write.parquet(str(tmp_path / "price_observations.parquet"))
+    given = []
+    monkeypatch.setattr(daily, "counted_run", lambda ctx, out, *history: given.append(history) or (0,) * len(daily.RUN_COUNTS))
+    jobs.daily_rerun(spark, str(tmp_path))
+    (one,), (other,) = given
+    assert one is other and not any("price_observations" in path for path in one.inputFiles())
+    assert sorted((r.seq, r.cn_lowest) for r in one.collect()) == [(0, 100), (2, 90)]
+
+
 def test_recorded_states_are_not_reported_again(spark, data_root, tmp_path):
     root = os.path.join(data_root, "sf0.01")
     assert jobs.detect_changes(spark, root, states_root=str(tmp_path / "s")).filter("changed").count() > 0
