@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from resalegap.operators.brands import configured_names
-from resalegap.operators.cleaning_sql import CLEAN_ROWS, CURRENT
+from resalegap.operators.cleaning_sql import CLEAN_ROWS, CURRENT, LATEST_FILE
 from resalegap.settings import CONFIGURED_BRANDS
 
 
@@ -28,10 +28,10 @@ WHERE rn = 1
 BRAND_SELECTION_SQL = RESOLVED_BRANDS
 
 SELECTED_BRAND_ROWS_SQL = f"""
-WITH {CURRENT}, chosen AS ({RESOLVED_BRANDS})
+WITH clean AS ({CLEAN_ROWS}), latest AS ({LATEST_FILE}), chosen AS ({RESOLVED_BRANDS})
 SELECT file_name, row_no, spu_id, sku_id, brand, style_id, size_spec, cn_lowest, total_sales
 FROM clean
-WHERE lower(rtrim(brand)) IN (SELECT lower(brand_name) FROM chosen)
+WHERE file_name = (SELECT file_name FROM latest) AND lower(rtrim(brand)) IN (SELECT lower(brand_name) FROM chosen)
 """
 
 SELECTED_RESPONSES_SQL = """
