@@ -54,8 +54,8 @@ def sketched_lines(lines: DataFrame) -> DataFrame:
     return found.select("doc_id", "pos", "line", "chars", "words", *blocks)
 
 
-def block_keys(lines: DataFrame) -> DataFrame:
-    """line, chars and key, one row for each file that a line belongs to.
+def file_keys() -> Column:
+    """The keys of all files that a line with `words` and the four blocks belongs to, with nulls between them.
 
     Lines from 12 words are filed under each block that tells lines apart, lines under 15 words under each two blocks with
     two voters or more, as one block holds too few of their words.  Lines of 12 to 14 words are filed both ways, so that
@@ -67,13 +67,19 @@ def block_keys(lines: DataFrame) -> DataFrame:
     keys = [F.when((F.col("words") >= SHORT_LINE) & telling(b), F.xxhash64(F.lit(b), b)) for b in BLOCKS]
     keys += [F.when(((F.col("words") < LONG_LINE) | ~telling(a) & ~telling(b)) & (count(a) + count(b) > 1), F.xxhash64(F.lit(a + b), a, b))
              for a, b in combinations(BLOCKS, 2)]
-    return lines.select("line", "chars", F.explode(F.array(*keys)).alias("key")).where("key is not null")
+    return F.array(*keys)
+
 
+def block_keys(lines: DataFrame) -> DataFrame:
+    """line, chars and key, one row for each file that a line belongs to."""
+    return lines.select("line", "chars", F.explode(file_keys()).alias("key")).where("key is not null")
 
-def within(a: str, b: str, allowed: str) -> Column:
+
+def within(a: Column | str, b: Column | str, allowed: Column | str) -> Column:
     """Whether two strings are at most `allowed` edits apart; small distances are tried first, as they cost less."""
-    steps = [f"levenshtein({a}, {b}, cast({allowed} div {part} as int)) >= 0" for part in (512, 64, 16, 4, 2, 1)]
-    return F.expr(" or ".join(steps))
+    most = F.col(allowed) if isinstance(allowed, str) else allowed
+    steps = [F.call_function("levenshtein", a, b, F.floor(most / part).cast("int")) >= 0 for part in (64, 8, 1)]
+    return steps[0] | steps[1] | steps[2]
 
 
 def texts_of_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -87,10 +93,11 @@ def texts_of_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     found = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("wanted", F.split("text", "\n").alias("lines"))
     cut = F.transform("wanted", lambda w: F.struct(w.alias("of"), normal_words(F.get("lines", w["pos"])).alias("words")))
     words = found.select(F.inline_outer(cut)).where(F.xxhash64("words") == F.col("of.line"))
-    code = lambda w: F.decode(F.unhex(F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD000)) + 1), 4, "0")), "UTF-16BE")
-    length = F.aggregate("words", F.lit(-1).cast("long"), lambda n, w: n + F.length(w) + 1)
-    text = F.when(length <= COMPARED_BY_CHARACTER, F.array_join("words", " "))
-    codes = F.when(length >= COMPARED_BY_CHARACTER // 2, F.array_join(F.transform("words", code), ""))
+    code = lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0xC800)) + 0x1000)  # always four digits, never half a surrogate pair
+    joined = F.array_join("words", " ")
+    length = F.length(joined)
+    text = F.when(length <= COMPARED_BY_CHARACTER, joined)
+    codes = F.when(length >= COMPARED_BY_CHARACTER // 2, F.decode(F.unhex(F.array_join(F.transform("words", code), "")), "UTF-16BE"))
     return words.select("of.line", F.col("of.n_words").alias("words"), *[f"of.{b}" for b in BLOCKS],
                         length.alias("length"), text.alias("text"), codes.alias("codes"))
 
@@ -104,22 +111,28 @@ def blocks_near(one: str, other: str) -> Column:
     return (F.least("words" + one, "words" + other) < SHORT_LINE) | (bits <= RADIUS)
 
 
+def texts_near(one: str, other: str, least_similarity: float) -> Column:
+    """Whether the edit similarity of two lines suffices; the columns of each line end in `one` and `other`.
+
+    Up to 200 characters the edits of characters count, in longer lines those of whole words, which keeps even the longest
+    line affordable.
+    """
+    longest = F.greatest("length" + one, "length" + other)
+    a, b = (F.when(longest > COMPARED_BY_CHARACTER, F.col("codes" + x)).otherwise(F.col("text" + x)) for x in (one, other))
+    allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - least_similarity) + 1e-9)
+    return (F.least("length" + one, "length" + other) >= least_similarity * longest - 1) & within(a, b, allowed)
+
+
 def verified(pairs: DataFrame, texts: DataFrame, least_similarity: float) -> DataFrame:
-    """The `pairs` (a, b, ...) of lines whose edit similarity suffices.  texts: as `texts_of_lines` gives them.
+    """The `pairs` (a, b) of lines whose edit similarity suffices.  texts: as `texts_of_lines` gives them.
 
-    Pairs whose SimHashes lie too far apart, in all blocks together, are not read further.  Up to 200 characters the edits
-    of characters count, in longer lines those of whole words, which keeps even the longest line affordable.  Pairs are
-    few bytes but much work, so they are dealt to all tasks whatever their size.
+    Pairs whose SimHashes lie too far apart, in all blocks together, are not read further.  Pairs are few bytes but much
+    work, so they are dealt to all tasks whatever their size.
     """
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = [texts.select([F.col(c).alias(side if c == "line" else f"{c}_{side}") for c in texts.columns]) for side in "ab"]
     both = pairs.repartition(tasks, "a", "b").join(sides[0], "a").join(sides[1], "b")
-    longest = F.greatest("length_a", "length_b")
-    both = both.where(blocks_near("_a", "_b") & (F.least("length_a", "length_b") >= least_similarity * longest - 1))
-    long = longest > COMPARED_BY_CHARACTER
-    both = both.select(*pairs.columns, *[F.when(long, F.col(f"codes_{side}")).otherwise(F.col(f"text_{side}")).alias(f"text_{side}") for side in "ab"])
-    allowed = F.floor(F.greatest(F.length("text_a"), F.length("text_b")) * (1 - least_similarity) + 1e-9)
-    return both.withColumn("allowed", allowed).where(within("text_a", "text_b", "allowed")).select(pairs.columns)
+    return both.where(blocks_near("_a", "_b") & texts_near("_a", "_b", least_similarity)).select("a", "b")
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame, least_similarity: float) -> DataFrame:
@@ -129,6 +142,8 @@ def similar_lines(docs: DataFrame, lines: DataFrame, least_similarity: float) ->
     first compared with the first and the last line of its files.  These links form groups, and only pairs that the
     groups leave apart are compared after that.  A file of one group is done, so a large group of similar lines costs a
     few comparisons a line and never yields its pairs.  A file of many lines is cut into cells that are joined apart.
+    Lines meet there with their texts, so only links leave the join: unlike lines that share a file, whose pairs grow
+    with the square of the file, are never written or sent on.
     lines: line, first, chars, words and the blocks.
     """
     filed = block_keys(lines)
@@ -148,21 +163,20 @@ def similar_lines(docs: DataFrame, lines: DataFrame, least_similarity: float) ->
     parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
     cells = F.ceil(F.col("size") / CELL_LINES).cast("int")
-    # SimHashes are compared before pairs are made, as crowded files hold many lines that only share a block.
-    sketches = texts.select("line", "words", *BLOCKS)
-    open_files = members.join(mixed.select("key", "main"), "key").join(sketches, "line").withColumn("cells", cells)
+    compared = ["line", "chars", "component", "keys", *[c for c in texts.columns if c != "line"]]
+    open_files = members.join(mixed.select("key", "main"), "key").join(texts.withColumn("keys", file_keys()), "line").withColumn("cells", cells)
     one = open_files.withColumn("cell", F.pmod("line", "cells").cast("int"))
     others = open_files.where("component <> main").select(
-        "key", *[F.col(c).alias(f"{c}_b") for c in ("line", "chars", "component", "words", *BLOCKS)], F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"))
+        "key", *[F.col(c).alias(f"{c}_b") for c in compared], F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"))
     longest = F.greatest("chars", "chars_b")
-    apart = one.join(others, ["key", "cell"]).where(
+    first_shared = F.array_min(F.array_intersect("keys", "keys_b")) == F.col("key")  # lines that share several files are compared in one
+    linked = one.join(others, ["key", "cell"]).where(
         (F.col("component") != F.col("component_b")) & ((F.col("component") == F.col("main")) | (F.col("line") < F.col("line_b")))
-        & (F.least("chars", "chars_b") >= longest * least_similarity - 1) & blocks_near("", "_b")
-    ).select(
-        F.least("line", "line_b").alias("a"), F.greatest("line", "line_b").alias("b"),
-        F.least("component", "component_b").alias("group_a"), F.greatest("component", "component_b").alias("group_b"),
-    ).distinct()
-    joined = stored(verified(apart, texts, least_similarity).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct(), "group-links")
+        & (F.least("chars", "chars_b") >= longest * least_similarity - 1) & blocks_near("", "_b") & first_shared
+        & texts_near("", "_b", least_similarity)
+    )
+    joined = stored(linked.select(
+        F.least("component", "component_b").alias("a"), F.greatest("component", "component_b").alias("b")).distinct(), "group-links")
     merged = connected_components(joined).toDF("component", "merged")
     return members.select("line", "component").distinct().join(merged, "component", "left").select(
         "line", F.coalesce("merged", "component").alias("component")
