@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -68,11 +68,14 @@ class WordEncoder:
         """IDs of all texts in one array, each text closed by end_id, and where each text starts."""
         words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
             self._clear()
-        self._learn([w for w in distinct if w not in self.known])
-        place = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))
+        place = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        unknown = np.flatnonzero(place < 0)
+        new = [distinct[i] for i in unknown.tolist()]
+        self._learn(new)
+        place[unknown] = np.fromiter(map(self.known.get, new), np.int64, len(new))
         use = place[coded.indices.to_numpy()]
         starts = self.starts[use]
         lengths = self.starts[use + 1] - starts
